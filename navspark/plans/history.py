@@ -19,7 +19,7 @@ def superseded_transactions(stg_fund: DataFrame, dim_fund: DataFrame) -> DataFra
     rows = stg_fund.join(star.known_fund_names(dim_fund), "fund_name", "left_semi").select(
         *star.FUND_EVENT_GRAIN, "transaction_index", "transaction_amount", "source_filename"
     )
-    order = [*star.FUND_EVENT_ORDER, F.col("source_filename").desc_nulls_last()]
+    order = [*star.fund_event_order(), F.col("source_filename").desc_nulls_last()]
     lost = losers(
         rows,
         star.FUND_EVENT_GRAIN,

@@ -46,12 +46,19 @@ def country_lookup(aliases: DataFrame) -> DataFrame:
     )
 
 
-def _standardise_country(df: DataFrame, raw: Column, aliases: DataFrame) -> DataFrame:
-    """Add ``country``: the lookup's standard country for ``raw``'s key, else NULL."""
+def join_ready_lookup(aliases: DataFrame) -> DataFrame:
+    """The usable part of the lookup (keys with one target) as ``(_key,
+    country)``, broadcast when its size is within bounds.  Prepare it once
+    when staging many batches."""
     usable = country_lookup(aliases).where(~F.col("conflict")).select(
         F.col("key_norm").alias("_key"), F.col("country_standard").alias("country")
     )
-    usable = bounded_broadcast(usable, LOOKUP_BROADCAST_ROWS)
+    return bounded_broadcast(usable, LOOKUP_BROADCAST_ROWS)
+
+
+def _standardise_country(df: DataFrame, raw: Column, aliases: DataFrame, lookup: DataFrame | None) -> DataFrame:
+    """Add ``country``: the lookup's standard country for ``raw``'s key, else NULL."""
+    usable = lookup if lookup is not None else join_ready_lookup(aliases)
     return df.withColumn("_key", letters_key(raw)).join(usable, "_key", "left").drop("_key")
 
 
@@ -59,7 +66,9 @@ def _ingested_at(ingested_at: Column | None) -> Column:
     return ingested_at if ingested_at is not None else F.current_timestamp()
 
 
-def stage_funds(raw: DataFrame, aliases: DataFrame, ingested_at: Column | None = None) -> DataFrame:
+def stage_funds(
+    raw: DataFrame, aliases: DataFrame | None, ingested_at: Column | None = None, lookup: DataFrame | None = None
+) -> DataFrame:
     """Typed, cleaned fund ledger rows (``stg_fund``)."""
     cleaned = raw.select(
         strip_ws("fund_name").alias("fund_name"),
@@ -73,7 +82,7 @@ def stage_funds(raw: DataFrame, aliases: DataFrame, ingested_at: Column | None =
         clean_category("region").alias("region"),
         F.col("extract_file").alias("source_filename"),
     ).where(F.col("fund_name").isNotNull())
-    staged = _standardise_country(cleaned, F.col("_country_raw"), aliases)
+    staged = _standardise_country(cleaned, F.col("_country_raw"), aliases, lookup)
     return staged.select(
         "fund_name",
         "fund_size",
@@ -89,7 +98,9 @@ def stage_funds(raw: DataFrame, aliases: DataFrame, ingested_at: Column | None =
     )
 
 
-def stage_companies(raw: DataFrame, aliases: DataFrame, ingested_at: Column | None = None) -> DataFrame:
+def stage_companies(
+    raw: DataFrame, aliases: DataFrame | None, ingested_at: Column | None = None, lookup: DataFrame | None = None
+) -> DataFrame:
     """Typed, cleaned company valuation rows (``stg_company``); ``n/a``
     sentinels in sector, country and region become NULL."""
     na = F.lit(None).cast("string")
@@ -106,7 +117,7 @@ def stage_companies(raw: DataFrame, aliases: DataFrame, ingested_at: Column | No
         F.when(is_na_sentinel("region"), na).otherwise(clean_category("region")).alias("region"),
         F.col("extract_file").alias("source_filename"),
     )
-    staged = _standardise_country(cleaned, F.col("_country_raw"), aliases)
+    staged = _standardise_country(cleaned, F.col("_country_raw"), aliases, lookup)
     return staged.select(
         "fund_name",
         "company_id",

@@ -16,15 +16,16 @@ from navspark.operators.dedup import keep_latest
 FUND_EVENT_GRAIN = ["fund_name", "transaction_date", "transaction_type"]
 VALUATION_GRAIN = ["fund_name", "company_id", "transaction_date"]
 
-FUND_EVENT_ORDER = [
-    F.col("transaction_index").desc_nulls_last(),
-    F.col("transaction_amount").desc_nulls_last(),
-]
-VALUATION_ORDER = [
-    F.col("transaction_index").desc_nulls_last(),
-    F.col("transaction_amount").desc_nulls_last(),
-    F.col("company_name").asc_nulls_last(),
-]
+
+
+def fund_event_order() -> list:
+    """Version order of fund events: highest index, then larger amount (NULLs lowest)."""
+    return [F.col("transaction_index").desc_nulls_last(), F.col("transaction_amount").desc_nulls_last()]
+
+
+def valuation_order() -> list:
+    """Version order of valuations: as fund events, then the smaller company name."""
+    return [*fund_event_order(), F.col("company_name").asc_nulls_last()]
 
 
 def fund_key(name_col="fund_name"):
@@ -83,7 +84,7 @@ def fct_fund_event(stg_fund: DataFrame, dim_fund_df: DataFrame | None = None) ->
     latest = keep_latest(
         rows.select(*FUND_EVENT_GRAIN, "transaction_index", "transaction_amount"),
         FUND_EVENT_GRAIN,
-        FUND_EVENT_ORDER,
+        fund_event_order(),
     )
     return latest.select(
         fund_key().alias("fund_sk"),
@@ -116,7 +117,7 @@ def fct_company_valuation(
 
 def latest_valuations(rows: DataFrame) -> DataFrame:
     """Keep-latest over valuation candidates, shaped as the valuation fact."""
-    latest = keep_latest(rows, VALUATION_GRAIN, VALUATION_ORDER)
+    latest = keep_latest(rows, VALUATION_GRAIN, valuation_order())
     return latest.select(
         fund_key().alias("fund_sk"),
         "fund_name",

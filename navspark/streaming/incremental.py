@@ -10,6 +10,8 @@ of files they equal the full rebuild over that prefix.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -23,14 +25,13 @@ COMPANY_SOURCE = "company_transactions"
 
 
 class IncrementalStore:
-    """State, known funds and load log of an incremental load under ``root``."""
+    """State tables and load log of an incremental load under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.fund_state = join_path(self.root, "fund_event_state")
         self.valuation_state = join_path(self.root, "valuation_state")
-        self.known_funds = join_path(self.root, "known_funds")
         self.load_log = join_path(self.root, "load_log")
 
     def loaded_files(self) -> set[tuple[str, str]]:
@@ -40,61 +41,76 @@ class IncrementalStore:
             return set()
         return {(r[0], r[1]) for r in rows}
 
-    def record(self, source: str, extract_file: str, extracted_at, rows: int) -> None:
+    def record_all(self, files: list[tuple]) -> None:
+        """Log loaded files: (extracted_at, extract_file, source, rows) each."""
         self.spark.createDataFrame(
-            [(source, extract_file, extracted_at, rows)],
+            [(source, name, at, rows) for at, name, source, rows in files],
             "source string, extract_file string, extracted_at timestamp_ntz, rows bigint",
         ).write.mode("append").parquet(self.load_log)
 
-    def add_known_funds(self, stg_fund: DataFrame) -> None:
-        stg_fund.select("fund_name").where(F.col("fund_name").isNotNull()).distinct().write.mode("append").parquet(
-            self.known_funds
-        )
+    def _fund_state(self) -> DataFrame:
+        return state.read_state(self.spark, self.fund_state, state.empty_fund_state(self.spark))
 
     def fund_fact(self) -> DataFrame:
-        return state.fund_fact_from_state(self.spark.read.parquet(self.fund_state))
+        return state.fund_fact_from_state(self._fund_state())
 
     def valuation_fact(self) -> DataFrame:
-        try:
-            known = self.spark.read.parquet(self.known_funds)
-        except AnalysisException:
-            known = self.spark.createDataFrame([], "fund_name string")
-        return state.valuation_fact_from_state(self.spark.read.parquet(self.valuation_state), known)
+        # Every staged fund row of a loaded file has its grain in the fund
+        # state, so the state's fund names are the known funds.
+        stored = state.read_state(self.spark, self.valuation_state, state.empty_valuation_state(self.spark))
+        return state.valuation_fact_from_state(stored, self._fund_state())
 
 
 def extract_files(raw_fund: DataFrame, raw_company: DataFrame) -> list[tuple]:
-    """(extracted_at, extract_file, source) of every extract file, in load
-    order.  One row per file: small metadata, gathered on the driver."""
-    listing = (
-        raw_fund.groupBy("extract_file").agg(F.max("extracted_at").alias("extracted_at")).withColumn("source", F.lit(FUND_SOURCE))
-    ).unionByName(
-        raw_company.groupBy("extract_file").agg(F.max("extracted_at").alias("extracted_at")).withColumn("source", F.lit(COMPANY_SOURCE))
-    )
-    return [(r["extracted_at"], r["extract_file"], r["source"]) for r in listing.orderBy("extracted_at", "extract_file", "source").collect()]
-
-
-def load_file(store: IncrementalStore, source: str, rows: DataFrame, aliases: DataFrame) -> None:
-    """Merge one extract file's raw rows into the state tables."""
+    """(extracted_at, extract_file, source, rows) of every extract file, in
+    load order.  One row per file: small metadata, gathered on the driver."""
+
+    def listing(raw: DataFrame, source: str) -> DataFrame:
+        return raw.groupBy("extract_file").agg(
+            F.max("extracted_at").alias("extracted_at"), F.count(F.lit(1)).alias("rows")
+        ).withColumn("source", F.lit(source))
+
+    files = listing(raw_fund, FUND_SOURCE).unionByName(listing(raw_company, COMPANY_SOURCE))
+    ordered = files.orderBy("extracted_at", "extract_file", "source").collect()
+    return [(r["extracted_at"], r["extract_file"], r["source"], r["rows"]) for r in ordered]
+
+
+def load_files(store: IncrementalStore, source: str, rows: DataFrame, lookup: DataFrame) -> None:
+    """Merge raw rows of some extract files of one source into the state."""
     if source == FUND_SOURCE:
-        stg = staging.stage_funds(rows, aliases)
-        state.merge_fund_events(state.fund_state_rows(stg), store.fund_state)
-        store.add_known_funds(stg)
+        stg = staging.stage_funds(rows, None, lookup=lookup)
+        state.merge_fund_events(state.fund_state_rows(stg), store.fund_state, f"fund-events-{_tag(store.root)}")
     else:
-        stg = staging.stage_companies(rows, aliases)
-        state.merge_valuations(state.valuation_state_rows(stg), store.valuation_state)
+        stg = staging.stage_companies(rows, None, lookup=lookup)
+        state.merge_valuations(state.valuation_state_rows(stg), store.valuation_state, f"valuations-{_tag(store.root)}")
+
+
+def _tag(root: str) -> str:
+    return hashlib.sha1(root.encode("utf-8")).hexdigest()[:16]
 
 
 def incremental_load(
-    raw_fund: DataFrame, raw_company: DataFrame, aliases: DataFrame, root: str
+    raw_fund: DataFrame,
+    raw_company: DataFrame,
+    aliases: DataFrame,
+    root: str,
+    files_per_step: int = 24,
 ) -> IncrementalStore:
-    """Load every extract file not yet in the load log, oldest first."""
+    """Load every extract file not yet in the load log, oldest first.
+
+    Pending files are taken in load order in steps of up to
+    ``files_per_step`` files (1 gives one step per file); a step merges its
+    files and then logs them, so after every step the facts equal a full
+    rebuild over all logged files."""
     store = IncrementalStore(raw_fund.sparkSession, root)
     done = store.loaded_files()
-    for extracted_at, extract_file, source in extract_files(raw_fund, raw_company):
-        if (source, extract_file) in done:
-            continue
-        raw = raw_fund if source == FUND_SOURCE else raw_company
-        rows = raw.where(F.col("extract_file") == extract_file)
-        load_file(store, source, rows, aliases)
-        store.record(source, extract_file, extracted_at, rows.count())
+    lookup = staging.join_ready_lookup(aliases)
+    pending = [f for f in extract_files(raw_fund, raw_company) if (f[2], f[1]) not in done]
+    for start in range(0, len(pending), files_per_step):
+        step = pending[start : start + files_per_step]
+        for source, raw in ((FUND_SOURCE, raw_fund), (COMPANY_SOURCE, raw_company)):
+            names = [f[1] for f in step if f[2] == source]
+            if names:
+                load_files(store, source, raw.where(F.col("extract_file").isin(names)), lookup)
+        store.record_all(step)
     return store

@@ -50,29 +50,32 @@ def merge_state(
     order: list[Column],
     partition_col: str,
     scratch_name: str,
-) -> list:
+) -> DataFrame:
     """Upsert ``incoming`` (state-shaped rows with ``partition_col``) into the
-    state at ``path``; returns the partition values touched."""
+    state at ``path``.  Returns the merged rows of the touched partitions
+    (read back from the scratch table).
+
+    Only the partitions present in ``incoming`` are read (the semi-join is
+    pruned at run time) and rewritten; output is rebalanced so each
+    partition is written by few, evenly sized tasks."""
     spark = incoming.sparkSession
-    touched = [r[0] for r in incoming.select(partition_col).distinct().collect()]
-    if not touched:
-        return touched
     stored = read_state(spark, path, incoming)
-    keep = F.col(partition_col).isin([t for t in touched if t is not None])
-    if None in touched:
-        keep = keep | F.col(partition_col).isNull()
-    existing = stored.where(keep).select(*incoming.columns)
+    touched = incoming.select(partition_col).distinct()
+    existing = stored.join(touched, stored[partition_col].eqNullSafe(touched[partition_col]), "left_semi").select(
+        *incoming.columns
+    )
     merged = keep_latest(existing.unionByName(incoming), grain, order)
     scratch = join_path(work_dir(spark), "navspark-merge", scratch_name)
-    merged.write.mode("overwrite").parquet(scratch)
+    merged.hint("rebalance", partition_col).write.mode("overwrite").parquet(scratch)
+    result = spark.read.parquet(scratch)
     (
-        spark.read.parquet(scratch)
+        result.hint("rebalance", partition_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
     )
-    return touched
+    return result
 
 
 def fund_state_rows(stg_fund: DataFrame) -> DataFrame:
@@ -92,12 +95,12 @@ def valuation_state_rows(stg_company: DataFrame) -> DataFrame:
     return rows.select(*VALUATION_STATE_COLUMNS).withColumn("month", valuation_month())
 
 
-def merge_fund_events(rows: DataFrame, path: str, scratch_name: str = "fund_events") -> list:
-    return merge_state(rows, path, star.FUND_EVENT_GRAIN, star.FUND_EVENT_ORDER, "bucket", scratch_name)
+def merge_fund_events(rows: DataFrame, path: str, scratch_name: str = "fund_events") -> DataFrame:
+    return merge_state(rows, path, star.FUND_EVENT_GRAIN, star.fund_event_order(), "bucket", scratch_name)
 
 
-def merge_valuations(rows: DataFrame, path: str, scratch_name: str = "valuations") -> list:
-    return merge_state(rows, path, star.VALUATION_GRAIN, star.VALUATION_ORDER, "month", scratch_name)
+def merge_valuations(rows: DataFrame, path: str, scratch_name: str = "valuations") -> DataFrame:
+    return merge_state(rows, path, star.VALUATION_GRAIN, star.valuation_order(), "month", scratch_name)
 
 
 def fund_fact_from_state(state: DataFrame) -> DataFrame:
@@ -112,7 +115,24 @@ def fund_fact_from_state(state: DataFrame) -> DataFrame:
 
 
 def valuation_fact_from_state(state: DataFrame, known_funds: DataFrame) -> DataFrame:
-    """The valuation fact from valuation state, for funds known so far."""
+    """The valuation fact from valuation state, for funds known so far
+    (``known_funds``: a frame with ``fund_name``)."""
     return star.latest_valuations(
         state.join(known_funds.select("fund_name").distinct(), "fund_name", "left_semi").select(*VALUATION_STATE_COLUMNS)
     )
+
+
+def empty_valuation_state(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame(
+        [],
+        "fund_name string, company_id bigint, transaction_date date, company_name string, "
+        "transaction_index bigint, transaction_amount decimal(24,9), month string",
+    )
+
+
+def empty_fund_state(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame(
+        [],
+        "fund_name string, transaction_date date, transaction_type string, "
+        "transaction_index bigint, transaction_amount decimal(24,9), bucket int",
+    )

@@ -15,7 +15,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from navspark.plans import nav, quality, staging, star
+from navspark.plans import nav, quality, staging
 from navspark.sources.schemas import RAW_COMPANY_SCHEMA, RAW_FUND_SCHEMA
 from navspark.sources.sinks import join_path
 from navspark.streaming import state
@@ -48,7 +48,7 @@ def stream_company_valuations(
     raw_fund: DataFrame,
     aliases: DataFrame,
     root: str,
-    files_per_batch: int = 4,
+    files_per_batch: int = 8,
 ) -> DataFrame:
     """Keep the valuation fact current from a stream of company extract files.
 
@@ -56,40 +56,25 @@ def stream_company_valuations(
     stored fact after all available files are processed."""
     root = root.rstrip("/")
     state_path = join_path(root, "valuation_state")
+    lookup = staging.join_ready_lookup(aliases)
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        stg = staging.stage_companies(batch, aliases)
+        stg = staging.stage_companies(batch, None, lookup=lookup)
         state.merge_valuations(state.valuation_state_rows(stg), state_path, f"valuations-{_tag(root)}")
 
     writer = _file_stream(spark, company_landing, RAW_COMPANY_SCHEMA, files_per_batch).writeStream.foreachBatch(upsert)
     _run(writer, join_path(root, "_checkpoint"))
-    known = staging.stage_funds(raw_fund, aliases).select("fund_name")
-    stored = state.read_state(spark, state_path, _empty_valuation_state(spark))
+    known = staging.stage_funds(raw_fund, None, lookup=lookup).select("fund_name")
+    stored = state.read_state(spark, state_path, state.empty_valuation_state(spark))
     return state.valuation_fact_from_state(stored, known)
 
 
-def _empty_valuation_state(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(
-        [],
-        "fund_name string, company_id bigint, transaction_date date, company_name string, "
-        "transaction_index bigint, transaction_amount decimal(24,9), month string",
-    )
-
-
-def _empty_fund_state(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(
-        [],
-        "fund_name string, transaction_date date, transaction_type string, "
-        "transaction_index bigint, transaction_amount decimal(24,9), bucket int",
-    )
-
-
 def stream_fund_nav(
     spark: SparkSession,
     fund_landing: str,
     aliases: DataFrame,
     root: str,
-    files_per_batch: int = 4,
+    files_per_batch: int = 8,
 ) -> DataFrame:
     """Keep the fund NAV mart current from a stream of fund extract files.
 
@@ -99,23 +84,24 @@ def stream_fund_nav(
     root = root.rstrip("/")
     state_path = join_path(root, "fund_event_state")
     mart_path = join_path(root, "fund_nav")
+    lookup = staging.join_ready_lookup(aliases)
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        stg = staging.stage_funds(batch, aliases)
-        touched = state.merge_fund_events(state.fund_state_rows(stg), state_path, f"fund-events-{_tag(root)}")
-        if not touched:
-            return
-        events = spark.read.schema(_empty_fund_state(spark).schema).parquet(state_path).where(F.col("bucket").isin(touched))
-        fresh = nav.fund_nav(state.fund_fact_from_state(events)).withColumn("bucket", state.fund_bucket())
-        # Buckets whose funds have no NAV row any more must still be emptied.
-        fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(mart_path)
+        stg = staging.stage_funds(batch, None, lookup=lookup)
+        merged = state.merge_fund_events(state.fund_state_rows(stg), state_path, f"fund-events-{_tag(root)}")
+        fresh = nav.fund_nav(state.fund_fact_from_state(merged)).withColumn("bucket", state.fund_bucket())
+        (
+            fresh.hint("rebalance", "bucket")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket")
+            .parquet(mart_path)
+        )
 
     writer = _file_stream(spark, fund_landing, RAW_FUND_SCHEMA, files_per_batch).writeStream.foreachBatch(upsert)
     _run(writer, join_path(root, "_checkpoint"))
-    try:
-        return spark.read.parquet(mart_path).select("fund_name", "date", "nav")
-    except Exception:
-        return spark.createDataFrame([], "fund_name string, date date, nav decimal(24,9)")
+    empty = spark.createDataFrame([], "fund_name string, date date, nav decimal(24,9), bucket int")
+    return state.read_state(spark, mart_path, empty).select("fund_name", "date", "nav")
 
 
 def stream_quality_monitor(
@@ -125,16 +111,17 @@ def stream_quality_monitor(
     aliases: DataFrame,
     root: str,
     today=None,
-    files_per_batch: int = 4,
+    files_per_batch: int = 8,
 ) -> DataFrame:
     """Rule-failure counts per (source, extract file, rule) over streams of
     both extracts.  Counting is a streaming aggregation whose running totals
     live in the checkpoint's state store; each batch rewrites the report."""
     root = root.rstrip("/")
     report_path = join_path(root, "rule_failures")
+    lookup = staging.join_ready_lookup(aliases)
 
     def failures(stream: DataFrame, stage, rules, source: str) -> DataFrame:
-        stg = stage(stream, aliases)
+        stg = stage(stream, None, lookup=lookup)
         return stg.select(
             F.lit(source).alias("source"),
             F.col("source_filename").alias("extract_file"),
@@ -160,7 +147,5 @@ def stream_quality_monitor(
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
     _run(writer, join_path(root, "_checkpoint"))
-    try:
-        return spark.read.parquet(report_path)
-    except Exception:
-        return spark.createDataFrame([], "source string, extract_file string, rule string, failures bigint")
+    empty = spark.createDataFrame([], "source string, extract_file string, rule string, failures bigint")
+    return state.read_state(spark, report_path, empty)
