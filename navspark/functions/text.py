@@ -2,8 +2,11 @@
 
 Spark's ``trim`` removes only the ASCII space and ``initcap`` splits words
 only at spaces; the extracts contain tabs, no-break and em spaces and words
-joined by ``-`` or ``/``, so both are rebuilt here from regular expressions
-and higher-order array functions.
+joined by ``-`` or ``/``.  Stripping is ``btrim`` over the set of Unicode
+white-space characters, and title-casing marks every other word start with
+a private-use sentinel and a space so that ``initcap`` sees it, then removes
+the marks.  Both stay inside whole-stage code generation, with no per-row
+regular-expression compilation.
 """
 
 from __future__ import annotations
@@ -19,8 +22,15 @@ WHITE_SPACE_CLASS = (
     r"\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 )
+# The same characters as a literal set, for btrim.
+WHITE_SPACE_CHARS = "".join(
+    chr(c)
+    for c in [0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+)
 # Characters that start a new word for title-casing, besides white space.
 WORD_DELIMITERS = r"\-/._"
+# Private-use character marking an inserted word break.
+_BREAK = "\uE000 "
 
 
 def _col(c) -> Column:
@@ -29,8 +39,7 @@ def _col(c) -> Column:
 
 def strip_ws(c) -> Column:
     """Remove leading and trailing Unicode white space; inner text untouched."""
-    ws = f"[{WHITE_SPACE_CLASS}]"
-    return F.regexp_replace(_col(c), f"^{ws}+|{ws}+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def blank_to_null(c) -> Column:
@@ -44,12 +53,10 @@ def title_case(c) -> Column:
 
     Words are split at white space and at ``-``, ``/``, ``.`` and ``_``, so
     ``health-care/it`` gives ``Health-Care/It`` and ``n/a`` gives ``N/A``."""
-    parts = F.split(F.lower(_col(c)), f"(?<=[{WHITE_SPACE_CLASS}{WORD_DELIMITERS}])")
-    capitalised = F.transform(
-        parts,
-        lambda t: F.concat(F.upper(F.substring(t, 1, 1)), F.substring(t, 2, 1 << 30)),
-    )
-    return F.array_join(capitalised, "")
+    # A space already starts a word for initcap; every other break gets a mark.
+    others = WHITE_SPACE_CLASS.replace(" ", "")
+    marked = F.regexp_replace(_col(c), f"([{others}{WORD_DELIMITERS}])", "$1" + _BREAK)
+    return F.replace(F.initcap(marked), F.lit(_BREAK), F.lit(""))
 
 
 def clean_category(c) -> Column:

@@ -22,6 +22,7 @@ from navspark.sources.extracts import (
     read_company_extract,
     read_country_aliases,
     read_fund_extract,
+    spread,
 )
 from navspark.sources.sinks import join_path
 
@@ -50,14 +51,14 @@ class FundPipeline:
     # raw inputs -------------------------------------------------------
     @cached_property
     def raw_fund(self) -> DataFrame:
-        df = read_fund_extract(self.spark, self._path("fund_transactions"), self.fmt)
+        df = spread(read_fund_extract(self.spark, self._path("fund_transactions"), self.fmt))
         if self.known_at is not None:
             df = df.where(F.col("extracted_at") <= F.lit(self.known_at).cast("timestamp_ntz"))
         return df
 
     @cached_property
     def raw_company(self) -> DataFrame:
-        return read_company_extract(self.spark, self._path("company_transactions"), self.fmt)
+        return spread(read_company_extract(self.spark, self._path("company_transactions"), self.fmt))
 
     @cached_property
     def aliases(self) -> DataFrame:

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from navspark.functions.numeric import ceil_whole, to_money, whole_half_away
 from navspark.functions.text import (
     blank_to_null,
-    clean_category,
     is_na_sentinel,
     letters_key,
     strip_ws,
+    title_case,
 )
 from navspark.operators.sizing import bounded_broadcast
 
@@ -66,36 +66,48 @@ def _ingested_at(ingested_at: Column | None) -> Column:
     return ingested_at if ingested_at is not None else F.current_timestamp()
 
 
+def _cleaned_categories(df: DataFrame, columns: list[str], scrub_na: bool) -> DataFrame:
+    """Replace each stripped category column ``_<c>`` with its staged value
+    ``<c>``: title-cased, '' as NULL, and (``scrub_na``) ``n/a`` as NULL.
+
+    Written as stacked projections so that each expensive expression is
+    evaluated once per row; the optimizer keeps projections apart when
+    merging them would repeat such an expression."""
+    titled = df.select(
+        "*",
+        *[title_case(F.col(f"_{c}")).alias(f"_{c}_t") for c in columns],
+        *[(F.lower(F.col(f"_{c}")) == F.lit("n/a")).alias(f"_{c}_na") for c in columns if scrub_na],
+    )
+    out = []
+    for c in columns:
+        value = blank_to_null(F.col(f"_{c}_t"))
+        if scrub_na:
+            value = F.when(F.coalesce(F.col(f"_{c}_na"), F.lit(False)), F.lit(None).cast("string")).otherwise(value)
+        out.append(value.alias(c))
+    drop = [f"_{c}" for c in columns] + [f"_{c}_t" for c in columns] + ([f"_{c}_na" for c in columns] if scrub_na else [])
+    return titled.select("*", *out).drop(*drop)
+
+
 def stage_funds(
     raw: DataFrame, aliases: DataFrame | None, ingested_at: Column | None = None, lookup: DataFrame | None = None
 ) -> DataFrame:
     """Typed, cleaned fund ledger rows (``stg_fund``)."""
-    cleaned = raw.select(
+    stripped = raw.select(
         strip_ws("fund_name").alias("fund_name"),
         whole_half_away("fund_size").alias("fund_size"),
-        clean_category("transaction_type").alias("transaction_type"),
+        strip_ws("transaction_type").alias("_transaction_type"),
         ceil_whole("transaction_index").alias("transaction_index"),
         F.col("transaction_date"),
         to_money("transaction_amount").alias("transaction_amount"),
-        clean_category("sector").alias("sector"),
-        blank_to_null(strip_ws("country")).alias("_country_raw"),
-        clean_category("region").alias("region"),
+        strip_ws("sector").alias("_sector"),
+        strip_ws("country").alias("_country"),
+        strip_ws("region").alias("_region"),
         F.col("extract_file").alias("source_filename"),
     ).where(F.col("fund_name").isNotNull())
+    cleaned = _cleaned_categories(stripped, ["transaction_type", "sector", "region"], scrub_na=False)
+    cleaned = cleaned.withColumn("_country_raw", blank_to_null(F.col("_country"))).drop("_country")
     staged = _standardise_country(cleaned, F.col("_country_raw"), aliases, lookup)
-    return staged.select(
-        "fund_name",
-        "fund_size",
-        "transaction_type",
-        "transaction_index",
-        "transaction_date",
-        "transaction_amount",
-        "sector",
-        "country",
-        "region",
-        "source_filename",
-        _ingested_at(ingested_at).alias("ingested_at"),
-    )
+    return staged.select(*STG_FUND_COLUMNS[:-1], _ingested_at(ingested_at).alias("ingested_at"))
 
 
 def stage_companies(
@@ -103,35 +115,56 @@ def stage_companies(
 ) -> DataFrame:
     """Typed, cleaned company valuation rows (``stg_company``); ``n/a``
     sentinels in sector, country and region become NULL."""
-    na = F.lit(None).cast("string")
-    cleaned = raw.select(
+    stripped = raw.select(
         strip_ws("fund_name").alias("fund_name"),
         F.col("company_id"),
         strip_ws("company_name").alias("company_name"),
-        clean_category("transaction_type").alias("transaction_type"),
+        strip_ws("transaction_type").alias("_transaction_type"),
         F.col("transaction_index"),
         F.col("transaction_date"),
         to_money("transaction_amount").alias("transaction_amount"),
-        F.when(is_na_sentinel("sector"), na).otherwise(clean_category("sector")).alias("sector"),
-        F.when(is_na_sentinel("country"), na).otherwise(strip_ws("country")).alias("_country_raw"),
-        F.when(is_na_sentinel("region"), na).otherwise(clean_category("region")).alias("region"),
+        strip_ws("sector").alias("_sector"),
+        strip_ws("country").alias("_country"),
+        strip_ws("region").alias("_region"),
         F.col("extract_file").alias("source_filename"),
     )
+    cleaned = _cleaned_categories(stripped, ["transaction_type"], scrub_na=False)
+    cleaned = _cleaned_categories(cleaned, ["sector", "region"], scrub_na=True)
+    country = F.col("_country")
+    cleaned = cleaned.withColumn(
+        "_country_raw", F.when(~F.coalesce(F.lower(country) == F.lit("n/a"), F.lit(False)), country)
+    ).drop("_country")
     staged = _standardise_country(cleaned, F.col("_country_raw"), aliases, lookup)
-    return staged.select(
-        "fund_name",
-        "company_id",
-        "company_name",
-        "transaction_type",
-        "transaction_index",
-        "transaction_date",
-        "transaction_amount",
-        "sector",
-        "country",
-        "region",
-        "source_filename",
-        _ingested_at(ingested_at).alias("ingested_at"),
-    )
+    return staged.select(*STG_COMPANY_COLUMNS[:-1], _ingested_at(ingested_at).alias("ingested_at"))
+
+
+STG_FUND_COLUMNS = [
+    "fund_name",
+    "fund_size",
+    "transaction_type",
+    "transaction_index",
+    "transaction_date",
+    "transaction_amount",
+    "sector",
+    "country",
+    "region",
+    "source_filename",
+    "ingested_at",
+]
+STG_COMPANY_COLUMNS = [
+    "fund_name",
+    "company_id",
+    "company_name",
+    "transaction_type",
+    "transaction_index",
+    "transaction_date",
+    "transaction_amount",
+    "sector",
+    "country",
+    "region",
+    "source_filename",
+    "ingested_at",
+]
 
 
 def fund_country_value(raw_country) -> Column:

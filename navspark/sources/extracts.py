@@ -63,3 +63,14 @@ def read_country_aliases(spark: SparkSession, path: str, fmt: str = "parquet") -
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table stored as ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the cluster has task
+    slots (a small extract written as one row group), so that row-level
+    cleaning uses every core.  Large extracts already scan in many splits
+    and pass through untouched."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
