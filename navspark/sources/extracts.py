@@ -72,5 +72,7 @@ def spread(df: DataFrame) -> DataFrame:
     and pass through untouched."""
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
+        # Hash of the whole row: deterministic on retry (a round-robin
+        # repartition would need a sort first) and even unless rows repeat.
+        return df.repartition(slots, *[F.col(c) for c in df.columns])
     return df
