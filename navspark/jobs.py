@@ -147,12 +147,12 @@ def fund_nav_daily(spark: SparkSession, data_dir: str, end=None) -> DataFrame:
 
 
 def compare_nav_methods(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = FundPipeline(spark, data_dir)
+    p = FundPipeline(spark, data_dir, materialize=True)
     return reports.compare_nav_methods(p.company_nav_by_ownership, p.company_nav_by_allocation)
 
 
 def reconcile_nav(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = FundPipeline(spark, data_dir)
+    p = FundPipeline(spark, data_dir, materialize=True)
     return reports.reconcile_nav(p.company_nav_by_ownership, p.company_nav_by_allocation, p.fund_nav)
 
 
@@ -262,7 +262,7 @@ def failing_rows_quarantine(spark: SparkSession, data_dir: str, today=None, out_
 
 def run_data_checks(spark: SparkSession, data_dir: str, today=None) -> DataFrame:
     """All 62 declared checks over every layer, one row per check."""
-    p = FundPipeline(spark, data_dir)
+    p = FundPipeline(spark, data_dir, materialize=True)
     return quality.run_data_checks(
         p.stg_fund,
         p.stg_company,

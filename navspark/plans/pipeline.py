@@ -6,7 +6,11 @@ layer as a lazy DataFrame, built once per pipeline object.  Options:
 
 * ``known_at`` keeps only fund extract rows taken at or before that time,
   to replay history as it was known;
-* ``ingested_at`` fixes the load time stamped on staged rows.
+* ``ingested_at`` fixes the load time stamped on staged rows;
+* ``materialize`` checkpoints the staged tables, the facts and the fund
+  NAV (to the session's shared checkpoint folder) the first time they are
+  used.  Jobs that read these layers from many branches of one plan set it,
+  so each layer is computed once and lineage stays short.
 """
 
 from __future__ import annotations
@@ -24,7 +28,7 @@ from navspark.sources.extracts import (
     read_fund_extract,
     spread,
 )
-from navspark.sources.sinks import join_path
+from navspark.sources.sinks import join_path, work_dir
 
 
 class FundPipeline:
@@ -37,12 +41,20 @@ class FundPipeline:
         known_at: dt.datetime | str | None = None,
         ingested_at: Column | None = None,
         fmt: str = "parquet",
+        materialize: bool = False,
     ):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
         self.known_at = known_at
         self.ingested_at = ingested_at
         self.fmt = fmt
+        self.materialize = materialize
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        if not self.materialize:
+            return df
+        work_dir(self.spark)
+        return df.checkpoint(eager=True)
 
     def _path(self, name: str) -> str:
         suffix = ".parquet" if self.fmt == "parquet" else ""
@@ -71,11 +83,11 @@ class FundPipeline:
 
     @cached_property
     def stg_fund(self) -> DataFrame:
-        return staging.stage_funds(self.raw_fund, self.aliases, self.ingested_at)
+        return self._keep(staging.stage_funds(self.raw_fund, self.aliases, self.ingested_at))
 
     @cached_property
     def stg_company(self) -> DataFrame:
-        return staging.stage_companies(self.raw_company, self.aliases, self.ingested_at)
+        return self._keep(staging.stage_companies(self.raw_company, self.aliases, self.ingested_at))
 
     # star schema ------------------------------------------------------
     @cached_property
@@ -92,16 +104,16 @@ class FundPipeline:
 
     @cached_property
     def fct_fund_event(self) -> DataFrame:
-        return star.fct_fund_event(self.stg_fund)
+        return self._keep(star.fct_fund_event(self.stg_fund))
 
     @cached_property
     def fct_company_valuation(self) -> DataFrame:
-        return star.fct_company_valuation(self.stg_company, self.dim_fund)
+        return self._keep(star.fct_company_valuation(self.stg_company, self.dim_fund))
 
     # marts ------------------------------------------------------------
     @cached_property
     def fund_nav(self) -> DataFrame:
-        return nav.fund_nav(self.fct_fund_event)
+        return self._keep(nav.fund_nav(self.fct_fund_event))
 
     @cached_property
     def company_nav_by_ownership(self) -> DataFrame:

@@ -72,7 +72,9 @@ def spread(df: DataFrame) -> DataFrame:
     and pass through untouched."""
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
-        # Hash of the whole row: deterministic on retry (a round-robin
-        # repartition would need a sort first) and even unless rows repeat.
-        return df.repartition(slots, *[F.col(c) for c in df.columns])
+        # Hash of columns every fact reads anyway, so column pruning still
+        # reaches the scan; deterministic on retry (a round-robin repartition
+        # would need a sort first), and dates spread the largest fund.
+        keys = [c for c in ("fund_name", "transaction_date", "transaction_index") if c in df.columns]
+        return df.repartition(slots, *keys)
     return df
