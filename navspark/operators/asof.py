@@ -1,6 +1,6 @@
 """As-of, running-total and carry-forward operators.
 
-The reference formulation of these is an inequality join followed by a
+The plain SQL formulation of these is an inequality join followed by a
 ``max``, which Spark can only run as an equi-join on the entity with a
 residual filter: quadratic in the dates of each entity.  Here each is one
 or two windows over the entity's dated rows (linear after the sort), or an

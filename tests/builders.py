@@ -52,7 +52,7 @@ def aliases(spark: SparkSession) -> DataFrame:
 
 M = 1_000_000
 
-# Three made-up funds whose inputs reproduce a published set of NAV results.
+# Three made-up funds whose inputs reproduce a known set of NAV results.
 GOLDEN_FUNDS = {
     "Alder Growth Fund": dict(
         size=50,
