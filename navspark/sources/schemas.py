@@ -1,7 +1,7 @@
 """Declared schemas of the raw extracts and the shared decimal types.
 
 Money is ``decimal(24,9)``: nine fractional digits, as NAV is reported,
-results, and products with a ``decimal(19,9)`` ratio still fit Spark's
+and products with a ``decimal(19,9)`` ratio still fit Spark's
 38-digit limit with 12 fractional digits.  Amounts must stay below 10^15.
 """
 
