@@ -90,8 +90,17 @@ def stream_fund_nav(
         stg = staging.stage_funds(batch, None, lookup=lookup)
         merged = state.merge_fund_events(state.fund_state_rows(stg), state_path, f"fund-events-{_tag(root)}")
         fresh = nav.fund_nav(state.fund_fact_from_state(merged)).withColumn("bucket", state.fund_bucket())
+        # One placeholder row per touched bucket, so that dynamic overwrite
+        # replaces a bucket even when none of its funds has a NAV row left.
+        placeholders = merged.select("bucket").distinct().select(
+            F.lit(None).cast("string").alias("fund_name"),
+            F.lit(None).cast("date").alias("date"),
+            F.lit(None).cast("decimal(24,9)").alias("nav"),
+            "bucket",
+        )
         (
-            fresh.hint("rebalance", "bucket")
+            fresh.unionByName(placeholders)
+            .hint("rebalance", "bucket")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("bucket")
@@ -101,7 +110,7 @@ def stream_fund_nav(
     writer = _file_stream(spark, fund_landing, RAW_FUND_SCHEMA, files_per_batch).writeStream.foreachBatch(upsert)
     _run(writer, join_path(root, "_checkpoint"))
     empty = spark.createDataFrame([], "fund_name string, date date, nav decimal(24,9), bucket int")
-    return state.read_state(spark, mart_path, empty).select("fund_name", "date", "nav")
+    return state.read_state(spark, mart_path, empty).where(F.col("fund_name").isNotNull()).select("fund_name", "date", "nav")
 
 
 def stream_quality_monitor(
