@@ -270,3 +270,19 @@ def test_export_round_trip(spark, pipe, tmp_path):
     back = {(r.fund_name, r.date, r.nav) for r in fund_csv.collect()}
     assert back == {(r.fund_name, r.date.isoformat(), str(r.nav)) for r in pipe.fund_nav.collect()}
     assert out["company_nav_ownership"] == pipe.company_nav_by_ownership.count()
+
+
+def test_anomaly_scores_cover_every_dated_valuation(spark, pipe):
+    scored = jobs.valuation_anomaly_detection(spark, data_dir(SMALL)).collect()
+    dated = pipe.fct_company_valuation.where("valuation_date IS NOT NULL").count()
+    assert len(scored) == dated
+    assert len({(r.fund_name, r.company_id, r.valuation_date) for r in scored}) == dated
+    for r in scored:
+        assert r.is_anomaly == bool(r.flags)
+        if r.log_change is None:
+            assert r.robust_z is None
+        if r.valuation_amount is not None and r.valuation_amount <= 0:
+            assert "non_positive" in r.flags
+        if r.robust_z is not None and abs(r.robust_z) > 3.5:
+            assert "jump" in r.flags
+        assert r.n_versions >= 1
