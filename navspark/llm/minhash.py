@@ -271,17 +271,23 @@ def near_duplicates(
             classes.select("set_a", "set_b", F.col("doc_id").alias("b")), ["set_a", "set_b"]
         )
         links = copies.where("a <> b").select("a", "b")
-        count = 1
+        components, tested, count = None, None, 1
         while True:
             centres = scratch.store(_centres(buckets, count), "centres")
-            found = _confirm(_candidates(buckets, centres), sets, min_percent)
-            components = connected_components(links.unionAll(found), scratch.store)
+            pairs = _candidates(buckets, centres)
+            if tested is not None:
+                pairs = pairs.join(tested, ["a", "b"], "left_anti")
+            pairs = scratch.store(pairs, "pairs")
+            tested = pairs if tested is None else tested.unionAll(pairs)
+            found = scratch.store(_confirm(pairs, sets, min_percent), "found")
+            if components is None or not found.isEmpty():
+                components = connected_components(links.unionAll(found), scratch.store)
+                links = components.toDF("a", "b")
             buckets = scratch.store(_unsettled(buckets, centres, components), "buckets")
             if buckets.isEmpty():
                 break
             if count == 1:
                 buckets = scratch.store(_open(_without_loners(buckets, sets, min_percent)), "buckets")
-            links = components.toDF("a", "b")
             count *= CENTRE_GROWTH
         result = (
             sketches.select("doc_id", "n_shingles")
