@@ -68,19 +68,31 @@ def rounded_ratio(numerator, denominator, den_scale: int) -> Column:
     else:
         raise ValueError("den_scale must be 0 or 9")
     abs_n, abs_d = F.abs(n_units), F.abs(d_units)
-    # The quotient, in units of 1e-9, must stay below 9e18 (ratio below 9e9).
-    fits = abs_n.cast("double") < abs_d.cast("double") * F.lit(9e18)
+    # Keeps the quotient, in units of 1e-9, within 20 digits; the last cast decides.
+    fits = abs_n.cast("double") < abs_d.cast("double") * F.lit(9e19)
     top = (abs_n * F.lit(2) + abs_d).cast("decimal(38,0)")
     bottom = (abs_d * F.lit(2)).cast("decimal(38,0)")
     units = ((top - top % bottom) / bottom).cast("decimal(20,0)")
     signed = F.when((n_units < 0) != (d_units < 0), -units).otherwise(units)
-    ratio = (signed * F.lit(_NANO)).cast(RATIO)
+    ratio = (signed * F.lit(_NANO)).try_cast(RATIO)
     return F.when(d_units.isNotNull() & (d_units != 0) & fits, ratio)
 
 
 def money_times_ratio(amount, ratio) -> Column:
-    """``amount * ratio`` rounded half away from zero to money; NULL on overflow."""
-    return (_col(amount).cast(MONEY) * _col(ratio).cast(RATIO)).try_cast(MONEY)
+    """``amount * ratio`` rounded once, half away from zero, to money; NULL on overflow.
+
+    The exact product may have 43 digits, more than a decimal holds.  The amount's
+    units of 1e-9 are therefore split: the upper part times the ratio is a whole
+    number of units, and only the lower part's product needs rounding."""
+    a_units = (_col(amount).cast(MONEY) * F.lit(10**9)).cast("decimal(24,0)")
+    r_units = F.abs((_col(ratio).cast(RATIO) * F.lit(10**9)).cast("decimal(19,0)"))
+    low = (F.abs(a_units) % F.lit(10**12)).cast("decimal(12,0)")
+    high = ((F.abs(a_units) - low) / F.lit(10**12)).cast("decimal(12,0)")
+    nano = F.lit(10**9)
+    rest = (low * r_units + F.lit(5 * 10**8)).cast("decimal(38,0)")
+    units = (high * r_units * F.lit(1000)).cast("decimal(38,0)") + ((rest - rest % nano) / nano).cast("decimal(38,0)")
+    signed = F.when((a_units < 0) != (_col(ratio) < 0), -units).otherwise(units)
+    return (signed.try_cast("decimal(25,0)") * F.lit(_NANO)).try_cast(MONEY)
 
 
 def plain_number_text(c) -> Column:

@@ -1,12 +1,8 @@
 """Company entity resolution: ids that share a normalised name, joined
 transitively into one entity.
 
-Connected components of the bipartite graph (company id -- name key) by
-min-label propagation: every id starts with its own id as label; each round
-a key takes the smallest label of its ids and each id the smallest label of
-its keys.  Rounds are aggregations (partial aggregation absorbs hot keys)
-and the loop ends when no label changes, after at most the graph's
-diameter in rounds.  Each round's labels are checkpointed to cut lineage.
+Ids that share a name key are linked to the smallest of them, and the entities are
+the connected components of those links.
 """
 
 from __future__ import annotations
@@ -15,10 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from navspark.functions.text import alnum_key
+from navspark.operators.components import connected_components
 from navspark.sources.sinks import work_dir
 
-MAX_ROUNDS = 100
-
 
 def name_edges(stg_company: DataFrame) -> DataFrame:
     """Distinct (company_id, name_key) pairs of staged rows with both set."""
@@ -29,29 +24,21 @@ def name_edges(stg_company: DataFrame) -> DataFrame:
     )
 
 
-def connected_ids(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_ids(edges: DataFrame) -> DataFrame:
     """Per company_id, ``entity_id`` = the smallest id reachable through
     shared name keys."""
     work_dir(edges.sparkSession)  # checkpoints go to the session's shared folder
     edges = edges.checkpoint()
-    labels = edges.select("company_id").distinct().withColumn("entity_id", F.col("company_id")).checkpoint()
-    for _ in range(max_rounds):
-        key_labels = edges.join(labels, "company_id").groupBy("name_key").agg(F.min("entity_id").alias("_k"))
-        proposed = (
-            edges.join(key_labels, "name_key")
-            .groupBy("company_id")
-            .agg(F.min("_k").alias("_new"))
-        )
-        updated = (
-            labels.join(proposed, "company_id", "left")
-            .select("company_id", F.least("entity_id", F.coalesce("_new", "entity_id")).alias("entity_id"), (F.col("_new") < F.col("entity_id")).alias("_moved"))
-            .checkpoint()
-        )
-        moved = updated.where("_moved").limit(1).count()
-        labels = updated.drop("_moved")
-        if moved == 0:
-            break
-    return labels
+    smallest = edges.groupBy("name_key").agg(F.min("company_id").alias("first_id"))
+    links = edges.join(smallest, "name_key").select("company_id", "first_id")
+    components = connected_components(links, lambda df: df.checkpoint())
+    return (
+        edges.select("company_id")
+        .distinct()
+        .join(components.toDF("company_id", "entity_id"), "company_id", "left")
+        .withColumn("entity_id", F.coalesce("entity_id", "company_id"))
+        .checkpoint()
+    )
 
 
 def company_entities(stg_company: DataFrame) -> DataFrame:

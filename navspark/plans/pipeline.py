@@ -21,12 +21,12 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from navspark.functions.times import naive_timestamp
 from navspark.plans import nav, staging, star
 from navspark.sources.extracts import (
     read_company_extract,
     read_country_aliases,
     read_fund_extract,
-    spread,
 )
 from navspark.sources.sinks import join_path, work_dir
 
@@ -63,14 +63,14 @@ class FundPipeline:
     # raw inputs -------------------------------------------------------
     @cached_property
     def raw_fund(self) -> DataFrame:
-        df = spread(read_fund_extract(self.spark, self._path("fund_transactions"), self.fmt))
+        df = read_fund_extract(self.spark, self._path("fund_transactions"), self.fmt)
         if self.known_at is not None:
-            df = df.where(F.col("extracted_at") <= F.lit(self.known_at).cast("timestamp_ntz"))
+            df = df.where(F.col("extracted_at") <= naive_timestamp(self.known_at))
         return df
 
     @cached_property
     def raw_company(self) -> DataFrame:
-        return spread(read_company_extract(self.spark, self._path("company_transactions"), self.fmt))
+        return read_company_extract(self.spark, self._path("company_transactions"), self.fmt)
 
     @cached_property
     def aliases(self) -> DataFrame:

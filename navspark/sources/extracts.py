@@ -8,7 +8,7 @@ file path so that every row knows the extract it arrived in.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navspark.sources.schemas import (
@@ -18,6 +18,13 @@ from navspark.sources.schemas import (
 )
 
 
+def _dated_folder(path: Column) -> Column:
+    """The extraction time of a CSV extract: the last date in its path, such as
+    ``2026/12/31`` or ``2026-12-31``, which copying a file doesn't change."""
+    dates = F.regexp_extract_all(path, F.lit(r"(\d{4}[-_/]\d{2}[-_/]\d{2})"), 1)
+    return F.regexp_replace(F.try_element_at(dates, F.lit(-1)), "[_/]", "-").try_cast("timestamp_ntz")
+
+
 def _read(spark: SparkSession, path: str, schema, fmt: str) -> DataFrame:
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
@@ -30,15 +37,13 @@ def _read(spark: SparkSession, path: str, schema, fmt: str) -> DataFrame:
             spark.read.schema(T.StructType(data_fields))
             .option("header", True)
             .option("mode", "PERMISSIVE")
+            .option("recursiveFileLookup", True)
             .csv(path)
         )
         file_name = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1)
         df = df.withColumn("extract_file", file_name)
         if "extracted_at" in schema.fieldNames():
-            df = df.withColumn(
-                "extracted_at",
-                F.col("_metadata.file_modification_time").cast("timestamp_ntz"),
-            )
+            df = df.withColumn("extracted_at", _dated_folder(F.col("_metadata.file_path")))
         return df.select(*schema.fieldNames())
     raise ValueError(f"unsupported extract format: {fmt}")
 
@@ -63,18 +68,3 @@ def read_country_aliases(spark: SparkSession, path: str, fmt: str = "parquet") -
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table stored as ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer splits than the cluster has task
-    slots (a small extract written as one row group), so that row-level
-    cleaning uses every core.  Large extracts already scan in many splits
-    and pass through untouched."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        # Hash of columns every fact reads anyway, so column pruning still
-        # reaches the scan; deterministic on retry (a round-robin repartition
-        # would need a sort first), and dates spread the largest fund.
-        keys = [c for c in ("fund_name", "transaction_date", "transaction_index") if c in df.columns]
-        return df.repartition(slots, *keys)
-    return df

@@ -7,7 +7,7 @@ the stored copy back, which also cuts the lineage of long plans.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,13 +73,23 @@ def as_plain_text(df: DataFrame) -> DataFrame:
 
 
 def export_csv(df: DataFrame, path: str, sort_by: list[str]) -> int:
-    """Write ``df`` as CSV with a header row, globally sorted by ``sort_by``.
-
-    The sort is a range-partitioned shuffle, so part files are in order and
-    no single task holds the whole table.  Returns the data rows written."""
-    stored = as_plain_text(df).orderBy(*sort_by)
-    stored.write.mode("overwrite").option("header", True).csv(path)
-    return df.sparkSession.read.option("header", True).csv(path).count()
+    """Write ``df`` as CSV with one header row, globally sorted by ``sort_by``.
+
+    The sort is a range-partitioned shuffle, so part files are in order and no
+    single task holds the whole table.  The header is a row that sorts first, so
+    only the first part file has it.  Returns the data rows written."""
+    seen = Observation()
+    data = df.withColumn("_header", F.lit(1))
+    names = df.sparkSession.range(1).select(
+        *(F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields), F.lit(0).alias("_header")
+    )
+    # Counted above the sort: the pass that samples its ranges stays below it.
+    ordered = names.unionByName(data).orderBy("_header", *sort_by).observe(seen, F.sum("_header").alias("rows"))
+    header = F.col("_header") == 0
+    text = as_plain_text(ordered)
+    text = text.select(*(F.when(header, F.lit(c)).otherwise(F.col(c).cast("string")).alias(c) for c in df.columns))
+    text.write.mode("overwrite").csv(path)
+    return seen.get["rows"]
 
 
 def join_path(base: str, *parts: str) -> str:

@@ -1,11 +1,10 @@
 """File-by-file incremental load of both extracts.
 
-Extract files are taken in order of extraction time.  Each file's staged
-rows are merged into the fund-event and valuation state tables, and the
-file is then recorded in a load log; a rerun skips logged files, and a file
-interrupted before it was logged is merged again, which the idempotent merge
-absorbs.  The stored facts are projections of the state: after any prefix
-of files they equal the full rebuild over that prefix.
+Extract files are taken one at a time in order of extraction time.  Each file's
+staged rows become a part of the fund-event or valuation state, and the file is then
+recorded in a load log.  A rerun skips logged files.  A file interrupted before it was
+logged is loaded again, and until then its part doesn't count.  After any file the
+facts equal the full rebuild over the logged files.
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from navspark.plans import staging
 from navspark.sources.sinks import join_path
@@ -22,10 +20,16 @@ from navspark.streaming import state
 
 FUND_SOURCE = "fund_transactions"
 COMPANY_SOURCE = "company_transactions"
+LOG_SCHEMA = "source string, extract_file string, extracted_at timestamp_ntz, rows bigint"
+
+
+def part_name(source: str, extract_file: str) -> str:
+    """The name under which an extract file's rows are stored."""
+    return hashlib.sha1(f"{source}/{extract_file}".encode()).hexdigest()
 
 
 class IncrementalStore:
-    """State tables and load log of an incremental load under ``root``."""
+    """State parts and load log of an incremental load under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -34,36 +38,30 @@ class IncrementalStore:
         self.valuation_state = join_path(self.root, "valuation_state")
         self.load_log = join_path(self.root, "load_log")
 
-    def loaded_files(self) -> set[tuple[str, str]]:
-        try:
-            rows = self.spark.read.parquet(self.load_log).select("source", "extract_file").collect()
-        except AnalysisException:
-            return set()
-        return {(r[0], r[1]) for r in rows}
+    def loaded_files(self) -> DataFrame:
+        """The load log; each entry is a part of its own."""
+        return state.read_parts(self.spark, self.load_log, LOG_SCHEMA)
 
-    def record_all(self, files: list[tuple]) -> None:
-        """Log loaded files: (extracted_at, extract_file, source, rows) each."""
-        self.spark.createDataFrame(
-            [(source, name, at, rows) for at, name, source, rows in files],
-            "source string, extract_file string, extracted_at timestamp_ntz, rows bigint",
-        ).write.mode("append").parquet(self.load_log)
+    def record(self, source: str, extract_file: str, extracted_at, rows: int) -> None:
+        """Log a loaded file, from when on its part counts."""
+        entry = self.spark.createDataFrame([(source, extract_file, extracted_at, rows)], LOG_SCHEMA)
+        state.add_part(entry.coalesce(1), self.load_log, part_name(source, extract_file))
 
-    def _fund_state(self) -> DataFrame:
-        return state.read_state(self.spark, self.fund_state, state.empty_fund_state(self.spark))
+    def _logged(self, path: str, schema: str) -> DataFrame:
+        return state.read_parts(self.spark, path, schema).join(self.loaded_files().select("part"), "part", "left_semi")
 
     def fund_fact(self) -> DataFrame:
-        return state.fund_fact_from_state(self._fund_state())
+        return state.fund_fact_from_state(self._logged(self.fund_state, state.FUND_STATE_SCHEMA))
 
     def valuation_fact(self) -> DataFrame:
         # Every staged fund row of a loaded file has its grain in the fund
         # state, so the state's fund names are the known funds.
-        stored = state.read_state(self.spark, self.valuation_state, state.empty_valuation_state(self.spark))
-        return state.valuation_fact_from_state(stored, self._fund_state())
+        funds = self._logged(self.fund_state, state.FUND_STATE_SCHEMA)
+        return state.valuation_fact_from_state(self._logged(self.valuation_state, state.VALUATION_STATE_SCHEMA), funds)
 
 
-def extract_files(raw_fund: DataFrame, raw_company: DataFrame) -> list[tuple]:
-    """(extracted_at, extract_file, source, rows) of every extract file, in
-    load order.  One row per file: small metadata, gathered on the driver."""
+def pending_files(store: IncrementalStore, raw_fund: DataFrame, raw_company: DataFrame) -> list[tuple]:
+    """(extracted_at, extract_file, source, rows) of each file that isn't logged, in load order."""
 
     def listing(raw: DataFrame, source: str) -> DataFrame:
         return raw.groupBy("extract_file").agg(
@@ -71,46 +69,28 @@ def extract_files(raw_fund: DataFrame, raw_company: DataFrame) -> list[tuple]:
         ).withColumn("source", F.lit(source))
 
     files = listing(raw_fund, FUND_SOURCE).unionByName(listing(raw_company, COMPANY_SOURCE))
-    ordered = files.orderBy("extracted_at", "extract_file", "source").collect()
+    new = files.join(store.loaded_files(), ["source", "extract_file"], "left_anti")
+    ordered = new.orderBy("extracted_at", "extract_file", "source").collect()
     return [(r["extracted_at"], r["extract_file"], r["source"], r["rows"]) for r in ordered]
 
 
-def load_files(store: IncrementalStore, source: str, rows: DataFrame, lookup: DataFrame) -> None:
-    """Merge raw rows of some extract files of one source into the state."""
+def load_file(store: IncrementalStore, source: str, extract_file: str, rows: DataFrame, lookup: DataFrame) -> None:
+    """Store the raw rows of one extract file as a part of the state."""
+    part = part_name(source, extract_file)
     if source == FUND_SOURCE:
         stg = staging.stage_funds(rows, None, lookup=lookup)
-        state.merge_fund_events(state.fund_state_rows(stg), store.fund_state, f"fund-events-{_tag(store.root)}")
+        state.add_part(state.fund_state_rows(stg), store.fund_state, part)
     else:
         stg = staging.stage_companies(rows, None, lookup=lookup)
-        state.merge_valuations(state.valuation_state_rows(stg), store.valuation_state, f"valuations-{_tag(store.root)}")
-
-
-def _tag(root: str) -> str:
-    return hashlib.sha1(root.encode("utf-8")).hexdigest()[:16]
-
+        state.add_part(state.valuation_state_rows(stg), store.valuation_state, part)
 
-def incremental_load(
-    raw_fund: DataFrame,
-    raw_company: DataFrame,
-    aliases: DataFrame,
-    root: str,
-    files_per_step: int = 24,
-) -> IncrementalStore:
-    """Load every extract file not yet in the load log, oldest first.
 
-    Pending files are taken in load order in steps of up to
-    ``files_per_step`` files (1 gives one step per file); a step merges its
-    files and then logs them, so after every step the facts equal a full
-    rebuild over all logged files."""
+def incremental_load(raw_fund: DataFrame, raw_company: DataFrame, aliases: DataFrame, root: str) -> IncrementalStore:
+    """Load every extract file not yet in the load log, oldest first, one at a time."""
     store = IncrementalStore(raw_fund.sparkSession, root)
-    done = store.loaded_files()
     lookup = staging.join_ready_lookup(aliases)
-    pending = [f for f in extract_files(raw_fund, raw_company) if (f[2], f[1]) not in done]
-    for start in range(0, len(pending), files_per_step):
-        step = pending[start : start + files_per_step]
-        for source, raw in ((FUND_SOURCE, raw_fund), (COMPANY_SOURCE, raw_company)):
-            names = [f[1] for f in step if f[2] == source]
-            if names:
-                load_files(store, source, raw.where(F.col("extract_file").isin(names)), lookup)
-        store.record_all(step)
+    raw = {FUND_SOURCE: raw_fund, COMPANY_SOURCE: raw_company}
+    for extracted_at, extract_file, source, rows in pending_files(store, raw_fund, raw_company):
+        load_file(store, source, extract_file, raw[source].where(F.col("extract_file") == extract_file), lookup)
+        store.record(source, extract_file, extracted_at, rows)
     return store

@@ -1,111 +1,71 @@
-"""Partitioned "latest version" state tables and their merge.
-
-State rows keep the ranking columns (``transaction_index``, amounts) next to
-the fact columns so that later versions can be compared.  State is stored as
-parquet partitioned by a coarse key (fund hash bucket or valuation month);
-a merge rewrites only the partitions its input touches, through dynamic
-partition overwrite.  The merged partitions are first written to a scratch
-table in the session's checkpoint folder, because Spark cannot overwrite a
-path it is reading in the same job.
+"""State kept as parts, of which none is ever changed.
+
+Each extract file or stream batch adds one part: the latest versions among its own
+rows, with the columns that rank versions.  The current facts are the latest versions
+over all parts.  Adding a part deletes nothing, so a stop at any moment leaves the
+earlier parts whole, and the interrupted part is written again under its own name.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from navspark.operators.dedup import keep_latest
 from navspark.plans import star
-from navspark.sources.sinks import join_path, work_dir
-
-FUND_BUCKETS = 32
+from navspark.sources.sinks import join_path
 
 FUND_STATE_COLUMNS = [*star.FUND_EVENT_GRAIN, "transaction_index", "transaction_amount"]
 VALUATION_STATE_COLUMNS = [*star.VALUATION_GRAIN, "company_name", "transaction_index", "transaction_amount"]
+FUND_STATE_SCHEMA = (
+    "fund_name string, transaction_date date, transaction_type string, "
+    "transaction_index bigint, transaction_amount decimal(24,9)"
+)
+VALUATION_STATE_SCHEMA = (
+    "fund_name string, company_id bigint, transaction_date date, company_name string, "
+    "transaction_index bigint, transaction_amount decimal(24,9)"
+)
 
 
-def fund_bucket(name_col: str = "fund_name") -> Column:
-    """Hash bucket of a fund: all rows of one fund share a partition."""
-    return F.pmod(F.xxhash64(F.col(name_col)), F.lit(FUND_BUCKETS)).cast("int")
-
+def add_part(rows: DataFrame, path: str, part: str) -> None:
+    """Store ``rows`` as one part; a part of that name that an interrupted run
+    left behind is replaced."""
+    rows.write.mode("overwrite").parquet(join_path(path, f"part={part}"))
 
-def valuation_month(date_col: str = "transaction_date") -> Column:
-    """Partition of a valuation: its month as ``yyyyMM`` (NULL dates apart)."""
-    return F.date_format(F.col(date_col), "yyyyMM")
 
-
-def read_state(spark: SparkSession, path: str, schema_df: DataFrame) -> DataFrame:
-    """The stored state, or an empty frame shaped like ``schema_df``."""
+def read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of all parts and the name of their ``part``; empty before the first one."""
     try:
-        return spark.read.schema(schema_df.schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema_df.schema)
-
-
-def merge_state(
-    incoming: DataFrame,
-    path: str,
-    grain: list[str],
-    order: list[Column],
-    partition_col: str,
-    scratch_name: str,
-) -> DataFrame:
-    """Upsert ``incoming`` (state-shaped rows with ``partition_col``) into the
-    state at ``path``.  Returns the merged rows of the touched partitions
-    (read back from the scratch table).
-
-    Only the partitions present in ``incoming`` are read (the semi-join is
-    pruned at run time) and rewritten; output is rebalanced so each
-    partition is written by few, evenly sized tasks."""
-    spark = incoming.sparkSession
-    stored = read_state(spark, path, incoming)
-    touched = incoming.select(partition_col).distinct()
-    existing = stored.join(touched, stored[partition_col].eqNullSafe(touched[partition_col]), "left_semi").select(
-        *incoming.columns
-    )
-    merged = keep_latest(existing.unionByName(incoming), grain, order)
-    scratch = join_path(work_dir(spark), "navspark-merge", scratch_name)
-    merged.hint("rebalance", partition_col).write.mode("overwrite").parquet(scratch)
-    result = spark.read.parquet(scratch)
-    (
-        result.hint("rebalance", partition_col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
-    return result
+        return spark.read.schema(f"{schema}, part string").parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], f"{schema}, part string")
 
 
 def fund_state_rows(stg_fund: DataFrame) -> DataFrame:
-    """Staged fund rows shaped as fund-event state (with their bucket)."""
-    return stg_fund.where(F.col("fund_name").isNotNull()).select(*FUND_STATE_COLUMNS).withColumn("bucket", fund_bucket())
+    """The latest versions among staged fund rows, as a part of the fund state."""
+    rows = stg_fund.where(F.col("fund_name").isNotNull()).select(*FUND_STATE_COLUMNS)
+    return keep_latest(rows, star.FUND_EVENT_GRAIN, star.fund_event_order())
 
 
 def valuation_state_rows(stg_company: DataFrame) -> DataFrame:
-    """Staged company rows that can ever reach the valuation fact (type
-    ``Valuation`` with id and name), shaped as valuation state."""
+    """The latest versions among staged company rows that can ever reach the
+    valuation fact (type ``Valuation`` with fund, id and name)."""
     rows = stg_company.where(
         (F.col("transaction_type") == "Valuation")
         & F.col("company_id").isNotNull()
         & F.col("company_name").isNotNull()
         & F.col("fund_name").isNotNull()
     )
-    return rows.select(*VALUATION_STATE_COLUMNS).withColumn("month", valuation_month())
-
-
-def merge_fund_events(rows: DataFrame, path: str, scratch_name: str = "fund_events") -> DataFrame:
-    return merge_state(rows, path, star.FUND_EVENT_GRAIN, star.fund_event_order(), "bucket", scratch_name)
-
-
-def merge_valuations(rows: DataFrame, path: str, scratch_name: str = "valuations") -> DataFrame:
-    return merge_state(rows, path, star.VALUATION_GRAIN, star.valuation_order(), "month", scratch_name)
+    return keep_latest(rows.select(*VALUATION_STATE_COLUMNS), star.VALUATION_GRAIN, star.valuation_order())
 
 
 def fund_fact_from_state(state: DataFrame) -> DataFrame:
-    """The fund event fact from fund-event state (one row per grain)."""
-    return state.select(
+    """The fund event fact over all parts of the fund state."""
+    latest = keep_latest(state.select(*FUND_STATE_COLUMNS), star.FUND_EVENT_GRAIN, star.fund_event_order())
+    return latest.select(
         star.fund_key().alias("fund_sk"),
         "fund_name",
         "transaction_date",
@@ -117,22 +77,5 @@ def fund_fact_from_state(state: DataFrame) -> DataFrame:
 def valuation_fact_from_state(state: DataFrame, known_funds: DataFrame) -> DataFrame:
     """The valuation fact from valuation state, for funds known so far
     (``known_funds``: a frame with ``fund_name``)."""
-    return star.latest_valuations(
-        state.join(known_funds.select("fund_name").distinct(), "fund_name", "left_semi").select(*VALUATION_STATE_COLUMNS)
-    )
-
-
-def empty_valuation_state(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(
-        [],
-        "fund_name string, company_id bigint, transaction_date date, company_name string, "
-        "transaction_index bigint, transaction_amount decimal(24,9), month string",
-    )
-
-
-def empty_fund_state(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(
-        [],
-        "fund_name string, transaction_date date, transaction_type string, "
-        "transaction_index bigint, transaction_amount decimal(24,9), bucket int",
-    )
+    rows = star.rows_of_known_funds(state, known_funds.select("fund_name").distinct())
+    return star.latest_valuations(rows.select(*VALUATION_STATE_COLUMNS))

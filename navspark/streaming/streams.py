@@ -1,17 +1,14 @@
 """Structured Streaming over landed extract files.
 
 Each extract lands as files in a folder (one sub-folder per extract file,
-``extract_file=<name>``).  A file stream reads them in arrival order; every
-micro-batch is merged into partitioned state through ``foreachBatch``, and
+``extract_file=<name>``).  A file stream reads them in arrival order, one at a
+time; every micro-batch adds a part to the state through ``foreachBatch``, and
 stream progress lives in the checkpoint folder, so a restarted query resumes
-after the last committed batch.  Replaying a batch is harmless because the
-merge is idempotent.
+after the last committed batch.  A replayed batch replaces its own part only.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,15 +18,10 @@ from navspark.sources.sinks import join_path
 from navspark.streaming import state
 
 
-def _tag(root: str) -> str:
-    """A stable short name for a state root, used for its scratch table."""
-    return hashlib.sha1(root.encode("utf-8")).hexdigest()[:16]
-
-
-def _file_stream(spark: SparkSession, landing: str, schema, files_per_batch: int) -> DataFrame:
+def _file_stream(spark: SparkSession, landing: str, schema) -> DataFrame:
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFilesPerTrigger", 1)
         .parquet(landing)
     )
 
@@ -48,7 +40,6 @@ def stream_company_valuations(
     raw_fund: DataFrame,
     aliases: DataFrame,
     root: str,
-    files_per_batch: int = 8,
 ) -> DataFrame:
     """Keep the valuation fact current from a stream of company extract files.
 
@@ -60,12 +51,12 @@ def stream_company_valuations(
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
         stg = staging.stage_companies(batch, None, lookup=lookup)
-        state.merge_valuations(state.valuation_state_rows(stg), state_path, f"valuations-{_tag(root)}")
+        state.add_part(state.valuation_state_rows(stg), state_path, str(epoch_id))
 
-    writer = _file_stream(spark, company_landing, RAW_COMPANY_SCHEMA, files_per_batch).writeStream.foreachBatch(upsert)
+    writer = _file_stream(spark, company_landing, RAW_COMPANY_SCHEMA).writeStream.foreachBatch(upsert)
     _run(writer, join_path(root, "_checkpoint"))
     known = staging.stage_funds(raw_fund, None, lookup=lookup).select("fund_name")
-    stored = state.read_state(spark, state_path, state.empty_valuation_state(spark))
+    stored = state.read_parts(spark, state_path, state.VALUATION_STATE_SCHEMA)
     return state.valuation_fact_from_state(stored, known)
 
 
@@ -74,13 +65,12 @@ def stream_fund_nav(
     fund_landing: str,
     aliases: DataFrame,
     root: str,
-    files_per_batch: int = 8,
 ) -> DataFrame:
     """Keep the fund NAV mart current from a stream of fund extract files.
 
-    Fund-event state and the NAV mart are both partitioned by fund bucket;
-    each batch merges its buckets' events and recomputes NAV for exactly
-    those buckets, so a late restatement revises every date it affects."""
+    Each batch adds its events to the state and a revision of the mart: the whole
+    NAV history of every fund that it touches, so a late restatement revises every
+    date it affects.  A fund's newest revision is the one that counts."""
     root = root.rstrip("/")
     state_path = join_path(root, "fund_event_state")
     mart_path = join_path(root, "fund_nav")
@@ -88,29 +78,21 @@ def stream_fund_nav(
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
         stg = staging.stage_funds(batch, None, lookup=lookup)
-        merged = state.merge_fund_events(state.fund_state_rows(stg), state_path, f"fund-events-{_tag(root)}")
-        fresh = nav.fund_nav(state.fund_fact_from_state(merged)).withColumn("bucket", state.fund_bucket())
-        # One placeholder row per touched bucket, so that dynamic overwrite
-        # replaces a bucket even when none of its funds has a NAV row left.
-        placeholders = merged.select("bucket").distinct().select(
-            F.lit(None).cast("string").alias("fund_name"),
-            F.lit(None).cast("date").alias("date"),
-            F.lit(None).cast("decimal(24,9)").alias("nav"),
-            "bucket",
-        )
-        (
-            fresh.unionByName(placeholders)
-            .hint("rebalance", "bucket")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(mart_path)
-        )
-
-    writer = _file_stream(spark, fund_landing, RAW_FUND_SCHEMA, files_per_batch).writeStream.foreachBatch(upsert)
+        state.add_part(state.fund_state_rows(stg), state_path, str(epoch_id))
+        stored = state.read_parts(spark, state_path, state.FUND_STATE_SCHEMA)
+        touched = stored.where(F.col("part") == str(epoch_id)).select("fund_name").distinct()
+        events = state.fund_fact_from_state(stored.join(touched, "fund_name", "left_semi"))
+        # A row without a date marks the revision of funds that have no NAV left.
+        marks = touched.select("fund_name", F.lit(None).cast("date"), F.lit(None).cast("decimal(24,9)"))
+        state.add_part(nav.fund_nav(events).select("fund_name", "date", "nav").unionAll(marks), mart_path, str(epoch_id))
+
+    writer = _file_stream(spark, fund_landing, RAW_FUND_SCHEMA).writeStream.foreachBatch(upsert)
     _run(writer, join_path(root, "_checkpoint"))
-    empty = spark.createDataFrame([], "fund_name string, date date, nav decimal(24,9), bucket int")
-    return state.read_state(spark, mart_path, empty).where(F.col("fund_name").isNotNull()).select("fund_name", "date", "nav")
+    revisions = state.read_parts(spark, mart_path, "fund_name string, date date, nav decimal(24,9)").withColumn(
+        "part", F.col("part").cast("bigint")
+    )
+    newest = revisions.groupBy("fund_name").agg(F.max("part").alias("part"))
+    return revisions.join(newest, ["fund_name", "part"]).where(F.col("date").isNotNull()).select("fund_name", "date", "nav")
 
 
 def stream_quality_monitor(
@@ -120,11 +102,10 @@ def stream_quality_monitor(
     aliases: DataFrame,
     root: str,
     today=None,
-    files_per_batch: int = 8,
 ) -> DataFrame:
     """Rule-failure counts per (source, extract file, rule) over streams of
     both extracts.  Counting is a streaming aggregation whose running totals
-    live in the checkpoint's state store; each batch rewrites the report."""
+    live in the checkpoint's state store; each batch adds a whole report, and the newest counts."""
     root = root.rstrip("/")
     report_path = join_path(root, "rule_failures")
     lookup = staging.join_ready_lookup(aliases)
@@ -138,13 +119,13 @@ def stream_quality_monitor(
         )
 
     fund = failures(
-        _file_stream(spark, fund_landing, RAW_FUND_SCHEMA, files_per_batch),
+        _file_stream(spark, fund_landing, RAW_FUND_SCHEMA),
         staging.stage_funds,
         quality.fund_row_rules(today),
         "fund_transactions",
     )
     company = failures(
-        _file_stream(spark, company_landing, RAW_COMPANY_SCHEMA, files_per_batch),
+        _file_stream(spark, company_landing, RAW_COMPANY_SCHEMA),
         staging.stage_companies,
         quality.company_row_rules(today),
         "company_transactions",
@@ -152,9 +133,12 @@ def stream_quality_monitor(
     counts = fund.unionByName(company).groupBy("source", "extract_file", "rule").agg(F.count(F.lit(1)).alias("failures"))
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(report_path)
+        state.add_part(batch, report_path, str(epoch_id))
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
     _run(writer, join_path(root, "_checkpoint"))
-    empty = spark.createDataFrame([], "source string, extract_file string, rule string, failures bigint")
-    return state.read_state(spark, report_path, empty)
+    reports = state.read_parts(
+        spark, report_path, "source string, extract_file string, rule string, failures bigint"
+    ).withColumn("part", F.col("part").cast("bigint"))
+    newest = reports.agg(F.max("part").alias("part"))
+    return reports.join(F.broadcast(newest), "part").drop("part")

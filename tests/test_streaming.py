@@ -31,21 +31,21 @@ def _land(df, landing, early: bool):
 def test_company_valuation_stream_resumes_to_full_result(spark, pipe, tmp_path):
     landing, root = str(tmp_path / "landing"), str(tmp_path / "store")
     _land(pipe.raw_company, landing, early=True)
-    first = streams.stream_company_valuations(spark, landing, pipe.raw_fund, pipe.aliases, root, files_per_batch=10)
+    first = streams.stream_company_valuations(spark, landing, pipe.raw_fund, pipe.aliases, root)
     expected_first = FundPipeline(spark, data_dir(SMALL))
     expected_first.__dict__["raw_company"] = pipe.raw_company.where(F.col("extracted_at") < F.lit(CUT))
     assert rows_of(first.collect()) == rows_of(expected_first.fct_company_valuation.collect())
     _land(pipe.raw_company, landing, early=False)
-    final = streams.stream_company_valuations(spark, landing, pipe.raw_fund, pipe.aliases, root, files_per_batch=10)
+    final = streams.stream_company_valuations(spark, landing, pipe.raw_fund, pipe.aliases, root)
     assert rows_of(final.collect()) == rows_of(pipe.fct_company_valuation.collect())
 
 
 def test_fund_nav_stream_revises_past_dates(spark, pipe, tmp_path):
     landing, root = str(tmp_path / "landing"), str(tmp_path / "store")
     _land(pipe.raw_fund, landing, early=True)
-    streams.stream_fund_nav(spark, landing, pipe.aliases, root, files_per_batch=12)
+    streams.stream_fund_nav(spark, landing, pipe.aliases, root)
     _land(pipe.raw_fund, landing, early=False)
-    final = streams.stream_fund_nav(spark, landing, pipe.aliases, root, files_per_batch=6)
+    final = streams.stream_fund_nav(spark, landing, pipe.aliases, root)
     assert rows_of(final.collect()) == rows_of(pipe.fund_nav.collect())
 
 
@@ -69,13 +69,13 @@ def test_incremental_load_resumes_and_reruns_idempotently(spark, pipe, tmp_path)
     root = str(tmp_path / "inc")
     early_fund = pipe.raw_fund.where(F.col("extracted_at") < F.lit(CUT))
     early_company = pipe.raw_company.where(F.col("extracted_at") < F.lit(CUT))
-    partial = incremental.incremental_load(early_fund, early_company, pipe.aliases, root, files_per_step=12)
+    partial = incremental.incremental_load(early_fund, early_company, pipe.aliases, root)
     expected = FundPipeline(spark, data_dir(SMALL))
     expected.__dict__["raw_fund"] = early_fund
     expected.__dict__["raw_company"] = early_company
     assert rows_of(partial.fund_fact().collect()) == rows_of(expected.fct_fund_event.collect())
     assert rows_of(partial.valuation_fact().collect()) == rows_of(expected.fct_company_valuation.collect())
-    store = incremental.incremental_load(pipe.raw_fund, pipe.raw_company, pipe.aliases, root, files_per_step=20)
+    store = incremental.incremental_load(pipe.raw_fund, pipe.raw_company, pipe.aliases, root)
     assert rows_of(store.fund_fact().collect()) == rows_of(pipe.fct_fund_event.collect())
     assert rows_of(store.valuation_fact().collect()) == rows_of(pipe.fct_company_valuation.collect())
     logged = spark.read.parquet(store.load_log).count()
