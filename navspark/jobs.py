@@ -3,7 +3,8 @@ optional parameters and returns a DataFrame.
 
 ``data_dir`` holds ``fund_transactions``, ``company_transactions`` and
 ``country_aliases`` (and, for the generic jobs, the tables they name) as
-``<name>.parquet``.  Jobs that publish a table write it under the output
+``<name>.parquet``, or as folders of CSV extracts when the session sets
+``navspark.input.format`` to ``csv``.  Jobs that publish a table write it under the output
 folder (see ``navspark.sources.sinks.output_dir``), replacing it whole, and
 return the stored copy.
 """
@@ -15,7 +16,20 @@ from pyspark.sql import functions as F
 
 from navspark.operators import checks
 from navspark.operators.dedup import keep_latest
-from navspark.plans import anomalies, entities, history, monitoring, nav, quality, reports, star
+from navspark.plans import (
+    anomalies,
+    entities,
+    history,
+    investor_report,
+    ledger,
+    matching,
+    monitoring,
+    nav,
+    quality,
+    reports,
+    staging,
+    star,
+)
 from navspark.plans.pipeline import FundPipeline
 from navspark.sources.extracts import read_table
 from navspark.sources.sinks import export_csv, join_path, output_dir, publish_view, write_table
@@ -51,6 +65,11 @@ def load_country_lookup(spark: SparkSession, data_dir: str, out_dir: str | None
     return _store(spark, FundPipeline(spark, data_dir).lookup, "country_lookup", out_dir)
 
 
+def lookup_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country spellings that share a lookup key but name different countries."""
+    return staging.lookup_conflicts(FundPipeline(spark, data_dir).aliases)
+
+
 def build_dim_fund(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_view(FundPipeline(spark, data_dir).dim_fund, "dim_fund")
 
@@ -89,6 +108,41 @@ def company_nav_by_allocation(spark: SparkSession, data_dir: str, out_dir: str |
     return _store(spark, FundPipeline(spark, data_dir).company_nav_by_allocation, ALLOCATION_MART, out_dir)
 
 
+def fund_nav_with_commitments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fund NAV that counts commitments as flows too."""
+    return nav.fund_nav(FundPipeline(spark, data_dir).fct_fund_event, (*nav.FLOW_TYPES, "Commitment"))
+
+
+def company_nav_ownership_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ownership-method company NAV per company id and fund size."""
+    p = FundPipeline(spark, data_dir)
+    return nav.company_nav_ownership_by_id(p.fct_fund_event, p.fct_company_valuation, p.dim_fund)
+
+
+def nav_marts_from_csv(spark: SparkSession, data_dir: str, up_to=None, out_dir: str | None = None) -> DataFrame:
+    """Build and store the three NAV marts from CSV extracts in dated folders, leaving
+    out folders dated after ``up_to``; returns the rows of all three."""
+    p = FundPipeline(spark, data_dir, fmt="csv", known_at=up_to)
+    marts = {
+        FUND_NAV: p.fund_nav.withColumnRenamed("date", "nav_date"),
+        OWNERSHIP_MART: p.company_nav_by_ownership.withColumnRenamed("company_nav", "nav"),
+        ALLOCATION_MART: p.company_nav_by_allocation.withColumnRenamed("company_nav", "nav"),
+    }
+    rows = None
+    for name, df in marts.items():
+        stored = _store(spark, df, name, out_dir).withColumn("mart", F.lit(name))
+        part = stored.select(
+            "mart",
+            "fund_name",
+            (F.col("company_id") if "company_id" in df.columns else F.lit(None).cast("bigint")).alias("company_id"),
+            (F.col("company_name") if "company_name" in df.columns else F.lit(None).cast("string")).alias("company_name"),
+            "nav_date",
+            "nav",
+        )
+        rows = part if rows is None else rows.unionByName(part)
+    return rows
+
+
 def fund_valuation_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     return nav.fund_valuation_asof(FundPipeline(spark, data_dir).fct_fund_event)
 
@@ -142,6 +196,12 @@ def nav_change_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.nav_change_by_quarter(reports.quarter_end_nav(FundPipeline(spark, data_dir).fund_nav))
 
 
+def fund_quarterly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarterly investor report: NAV bridge, unfunded commitment, multiples and return."""
+    events = FundPipeline(spark, data_dir).fct_fund_event
+    return investor_report.fund_quarterly_report(events, reports.quarter_end_nav(nav.fund_nav(events)))
+
+
 def fund_nav_daily(spark: SparkSession, data_dir: str, end=None) -> DataFrame:
     return reports.fund_nav_daily(FundPipeline(spark, data_dir).fund_nav, end)
 
@@ -196,6 +256,21 @@ def nav_restatement_impact(spark: SparkSession, data_dir: str, known_at=None) ->
     return history.nav_restatement_impact(then.fund_nav, now.fund_nav)
 
 
+def fund_size_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which each fund had the same size."""
+    return ledger.fund_size_history(FundPipeline(spark, data_dir).dated_ledger)
+
+
+def nav_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extract rows that make up each fund NAV."""
+    return ledger.nav_lineage(FundPipeline(spark, data_dir).dated_ledger)
+
+
+def nav_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value that each fund NAV has had, and from which extract until which."""
+    return ledger.nav_version_history(FundPipeline(spark, data_dir).dated_ledger)
+
+
 def superseded_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     p = FundPipeline(spark, data_dir)
     return history.superseded_transactions(p.stg_fund, p.dim_fund)
@@ -232,6 +307,12 @@ def check_orphan_company_funds(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.orphan_company_funds(p.stg_company, p.stg_fund)
 
 
+def match_orphan_funds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known fund that each unknown fund name of the company extract most likely means."""
+    p = FundPipeline(spark, data_dir)
+    return matching.match_orphan_funds(quality.orphan_company_funds(p.stg_company, p.stg_fund), p.stg_fund)
+
+
 def check_sign_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.sign_by_type(FundPipeline(spark, data_dir).stg_fund)
 

@@ -188,6 +188,29 @@ def company_nav_by_ownership(
     )
 
 
+def company_nav_ownership_by_id(
+    fct_fund_event: DataFrame, fct_company_valuation: DataFrame, dim_fund: DataFrame
+) -> DataFrame:
+    """Ownership-method company NAV per company id: ids that share a name stay apart,
+    and an id with several names is one company, under the name last valued."""
+    calendar = reporting_dates(fct_fund_event, fct_company_valuation).select("fund_name", "date")
+    obs = fct_company_valuation.where(F.col("valuation_date").isNotNull()).select(
+        "fund_name", "company_id", "company_name", "valuation_date", F.col("valuation_amount").alias("company_valuation")
+    )
+    carried = carry_forward(calendar, obs, ["fund_name"], ["company_id"], "date", "valuation_date", "nav_date")
+    own = ownership_pct(fct_fund_event, fct_company_valuation, dim_fund).withColumnRenamed("asof_date", "nav_date")
+    return carried.join(own, ["fund_name", "nav_date"], "inner").select(
+        "fund_name",
+        "company_id",
+        "company_name",
+        "nav_date",
+        "fund_size",
+        "company_valuation",
+        "ownership_pct",
+        money_times_ratio(F.col("company_valuation"), F.col("ownership_pct")).alias("company_nav"),
+    )
+
+
 def allocation_scale(fund_nav_df: DataFrame, fct_company_valuation: DataFrame) -> DataFrame:
     """Per fund and date in both the fund NAV and the valuations: fund NAV
     over the day's total valuation, rounded to 9 places.  Dates whose total

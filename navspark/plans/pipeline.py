@@ -4,8 +4,11 @@
 ``country_aliases`` from ``<data_dir>/<name>.parquet`` and exposes every
 layer as a lazy DataFrame, built once per pipeline object.  Options:
 
-* ``known_at`` keeps only fund extract rows taken at or before that time,
-  to replay history as it was known;
+* ``known_at`` keeps only extract rows taken at or before that time, to replay
+  history as it was known;
+* ``fmt`` is ``parquet`` or ``csv``; by default the session's
+  ``navspark.input.format`` setting decides, else parquet.  CSV extracts lie in
+  folders named ``<data_dir>/<name>``, below a folder per extraction date;
 * ``ingested_at`` fixes the load time stamped on staged rows;
 * ``materialize`` checkpoints the staged tables, the facts and the fund
   NAV (to the session's shared checkpoint folder) the first time they are
@@ -30,6 +33,8 @@ from navspark.sources.extracts import (
 )
 from navspark.sources.sinks import join_path, work_dir
 
+INPUT_FORMAT_CONF = "navspark.input.format"
+
 
 class FundPipeline:
     """All layers of the pipeline for one set of extracts."""
@@ -40,14 +45,14 @@ class FundPipeline:
         data_dir: str,
         known_at: dt.datetime | str | None = None,
         ingested_at: Column | None = None,
-        fmt: str = "parquet",
+        fmt: str | None = None,
         materialize: bool = False,
     ):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
         self.known_at = known_at
         self.ingested_at = ingested_at
-        self.fmt = fmt
+        self.fmt = fmt or spark.conf.get(INPUT_FORMAT_CONF, "parquet")
         self.materialize = materialize
 
     def _keep(self, df: DataFrame) -> DataFrame:
@@ -60,17 +65,19 @@ class FundPipeline:
         suffix = ".parquet" if self.fmt == "parquet" else ""
         return join_path(self.data_dir, name + suffix)
 
+    def _known(self, df: DataFrame) -> DataFrame:
+        if self.known_at is None:
+            return df
+        return df.where(F.col("extracted_at") <= naive_timestamp(self.known_at))
+
     # raw inputs -------------------------------------------------------
     @cached_property
     def raw_fund(self) -> DataFrame:
-        df = read_fund_extract(self.spark, self._path("fund_transactions"), self.fmt)
-        if self.known_at is not None:
-            df = df.where(F.col("extracted_at") <= naive_timestamp(self.known_at))
-        return df
+        return self._known(read_fund_extract(self.spark, self._path("fund_transactions"), self.fmt))
 
     @cached_property
     def raw_company(self) -> DataFrame:
-        return read_company_extract(self.spark, self._path("company_transactions"), self.fmt)
+        return self._known(read_company_extract(self.spark, self._path("company_transactions"), self.fmt))
 
     @cached_property
     def aliases(self) -> DataFrame:
@@ -85,6 +92,11 @@ class FundPipeline:
     def stg_fund(self) -> DataFrame:
         return self._keep(staging.stage_funds(self.raw_fund, self.aliases, self.ingested_at))
 
+    @cached_property
+    def dated_ledger(self) -> DataFrame:
+        """The staged fund rows with the time of their extract."""
+        return self._keep(staging.stage_funds(self.raw_fund, self.aliases, self.ingested_at, extract_time=True))
+
     @cached_property
     def stg_company(self) -> DataFrame:
         return self._keep(staging.stage_companies(self.raw_company, self.aliases, self.ingested_at))

@@ -46,6 +46,19 @@ def country_lookup(aliases: DataFrame) -> DataFrame:
     )
 
 
+def lookup_conflicts(aliases: DataFrame) -> DataFrame:
+    """Every alias whose letters-only key names more than one country, with the
+    number of countries that the key names."""
+    keyed = aliases.select(letters_key("raw_value").alias("key_norm"), "raw_value", "country_standard")
+    conflicts = (
+        keyed.where(F.col("key_norm") != "")
+        .groupBy("key_norm")
+        .agg(F.count_distinct("country_standard").alias("n_countries"))
+        .where("n_countries > 1")
+    )
+    return keyed.join(conflicts, "key_norm").select("key_norm", "raw_value", "country_standard", "n_countries")
+
+
 def join_ready_lookup(aliases: DataFrame) -> DataFrame:
     """The usable part of the lookup (keys with one target) as ``(_key,
     country)``, broadcast when its size is within bounds.  Prepare it once
@@ -89,9 +102,14 @@ def _cleaned_categories(df: DataFrame, columns: list[str], scrub_na: bool) -> Da
 
 
 def stage_funds(
-    raw: DataFrame, aliases: DataFrame | None, ingested_at: Column | None = None, lookup: DataFrame | None = None
+    raw: DataFrame,
+    aliases: DataFrame | None,
+    ingested_at: Column | None = None,
+    lookup: DataFrame | None = None,
+    extract_time: bool = False,
 ) -> DataFrame:
-    """Typed, cleaned fund ledger rows (``stg_fund``)."""
+    """Typed, cleaned fund ledger rows (``stg_fund``); with ``extract_time`` also
+    ``extracted_at``, when each row's extract was taken."""
     stripped = raw.select(
         strip_ws("fund_name").alias("fund_name"),
         whole_half_away("fund_size").alias("fund_size"),
@@ -103,11 +121,13 @@ def stage_funds(
         strip_ws("country").alias("_country"),
         strip_ws("region").alias("_region"),
         F.col("extract_file").alias("source_filename"),
+        *([F.col("extracted_at")] if extract_time else []),
     ).where(F.col("fund_name").isNotNull())
     cleaned = _cleaned_categories(stripped, ["transaction_type", "sector", "region"], scrub_na=False)
     cleaned = cleaned.withColumn("_country_raw", blank_to_null(F.col("_country"))).drop("_country")
     staged = _standardise_country(cleaned, F.col("_country_raw"), aliases, lookup)
-    return staged.select(*STG_FUND_COLUMNS[:-1], _ingested_at(ingested_at).alias("ingested_at"))
+    kept = [*STG_FUND_COLUMNS[:-1], *(["extracted_at"] if extract_time else [])]
+    return staged.select(*kept, _ingested_at(ingested_at).alias("ingested_at"))
 
 
 def stage_companies(

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from navspark.sources.schemas import (
     COUNTRY_ALIAS_SCHEMA,
@@ -18,11 +19,19 @@ from navspark.sources.schemas import (
 )
 
 
+# An unquoted empty field is NULL and a quoted one an empty text, so NULL needs a
+# mark of its own: a private-use character that no extract contains.  Values may hold
+# line breaks, hence one task reads a whole file; split large extracts into several.
+CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "nullValue": "\uE001", "mode": "PERMISSIVE"}
+
+
 def _dated_folder(path: Column) -> Column:
-    """The extraction time of a CSV extract: the last date in its path, such as
-    ``2026/12/31`` or ``2026-12-31``, which copying a file doesn't change."""
-    dates = F.regexp_extract_all(path, F.lit(r"(\d{4}[-_/]\d{2}[-_/]\d{2})"), 1)
-    return F.regexp_replace(F.try_element_at(dates, F.lit(-1)), "[_/]", "-").try_cast("timestamp_ntz")
+    """The extraction time of a CSV extract: the last date among its folders, such as
+    ``20261231``, ``2026/12/31`` or ``2026-12-31``, which copying a file doesn't change."""
+    folder = F.regexp_extract(path, r"^(.*/)[^/]*$", 1)
+    dates = F.regexp_extract_all(folder, F.lit(r"(?<!\d)(\d{4}[-_/]?\d{2}[-_/]?\d{2})(?!\d)"), 1)
+    digits = F.regexp_replace(F.try_element_at(dates, F.lit(-1)), "[-_/]", "")
+    return F.regexp_replace(digits, r"^(\d{4})(\d{2})(\d{2})$", "$1-$2-$3").try_cast("timestamp_ntz")
 
 
 def _read(spark: SparkSession, path: str, schema, fmt: str) -> DataFrame:
@@ -31,12 +40,9 @@ def _read(spark: SparkSession, path: str, schema, fmt: str) -> DataFrame:
     if fmt == "csv":
         lineage = {"extract_file", "extracted_at"}
         data_fields = [f for f in schema.fields if f.name not in lineage]
-        from pyspark.sql import types as T
-
         df = (
             spark.read.schema(T.StructType(data_fields))
-            .option("header", True)
-            .option("mode", "PERMISSIVE")
+            .options(**CSV_OPTIONS)
             .option("recursiveFileLookup", True)
             .csv(path)
         )
@@ -61,7 +67,7 @@ def read_company_extract(spark: SparkSession, path: str, fmt: str = "parquet") -
 def read_country_aliases(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The curated country alias lookup (raw spelling -> standard country)."""
     if fmt == "csv":
-        return spark.read.schema(COUNTRY_ALIAS_SCHEMA).option("header", True).csv(path)
+        return spark.read.schema(COUNTRY_ALIAS_SCHEMA).options(**CSV_OPTIONS).csv(path)
     return spark.read.schema(COUNTRY_ALIAS_SCHEMA).parquet(path)
 
 

@@ -1,4 +1,5 @@
-"""Small raw extracts built in the tests (all rows are made up)."""
+"""Small raw extracts built in the tests.  Names are made up; the golden funds' company
+ids and amounts are those of a worked example with known NAV results."""
 
 from __future__ import annotations
 
@@ -52,7 +53,7 @@ def aliases(spark: SparkSession) -> DataFrame:
 
 M = 1_000_000
 
-# Three made-up funds whose inputs reproduce a known set of NAV results.
+# Company ids and amounts of a worked example with known NAV results, under made-up fund names.
 GOLDEN_FUNDS = {
     "Alder Growth Fund": dict(
         size=50,

@@ -163,6 +163,13 @@ def test_entity_resolution_matches_union_find(spark):
     assert got == {1: (1, 3, 2), 2: (1, 3, 2), 3: (1, 3, 2), 4: (4, 1, 1), 5: (5, 1, 1), 6: (6, 1, 1)}
 
 
+def test_entity_resolution_follows_long_chains(spark):
+    ids = [(i, str(name)) for i in range(1, 151) for name in (i, i + 1)]
+    names = spark.createDataFrame(ids, "company_id bigint, company_name string")
+    got = entities.company_entities(names).select("entity_id", "n_ids", "n_name_keys").distinct().collect()
+    assert [tuple(r) for r in got] == [(1, 150, 151)]
+
+
 def test_entity_resolution_on_odd_tables_matches_union_find(spark):
     p = FundPipeline(spark, data_dir("odd"))
     edges = entities.name_edges(p.stg_company).collect()

@@ -18,9 +18,23 @@ SMALL = "sf0.001"
 CUT = dt.datetime(2024, 1, 1)
 
 
+def _yearly(raw):
+    """All rows of ``raw``, delivered in one extract a year instead of one a month."""
+    year = F.date_format("extracted_at", "yyyy")
+    return raw.withColumn("extract_file", F.concat(F.lit("extract_"), year, F.lit(".csv"))).withColumn(
+        "extracted_at", F.concat(year, F.lit("-06-30")).cast("timestamp_ntz")
+    )
+
+
+def yearly_pipeline(spark):
+    p = FundPipeline(spark, data_dir(SMALL))
+    p.__dict__.update(raw_fund=_yearly(p.raw_fund), raw_company=_yearly(p.raw_company))
+    return p
+
+
 @pytest.fixture(scope="module")
 def pipe(spark):
-    return FundPipeline(spark, data_dir(SMALL))
+    return yearly_pipeline(spark)
 
 
 def _land(df, landing, early: bool):
