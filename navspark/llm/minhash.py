@@ -132,17 +132,35 @@ def _centres(buckets: DataFrame, count: int) -> DataFrame:
     )
 
 
-def _candidates(buckets: DataFrame, centres: DataFrame) -> DataFrame:
+def _candidates(buckets: DataFrame, centres: DataFrame, also: str = "true") -> DataFrame:
     """Pairs of a bucket member and a centre that aren't yet in one component and
-    whose set sizes allow a link."""
+    whose set sizes allow a link; ``also`` is a further condition."""
     return (
         buckets.join(centres, "bucket")
         .where("doc_id <> b AND component <> b_component AND n_shingles <= b_most AND b_size <= most")
+        .where(also)
         .select(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b"))
         .distinct()
     )
 
 
+def _candidates_once(buckets: DataFrame, centres: DataFrame) -> DataFrame:
+    """As ``_candidates``, for many centres: the join gives each pair once.
+
+    Similar texts share many buckets, and only the smallest of those gives the pair.
+    No pair is lost: its two members stay in that bucket until one is a centre there.
+    Of two centres, the larger document counts as the member."""
+    places = buckets.groupBy("doc_id").agg(F.collect_list("bucket").alias("places"))
+    is_centre = centres.select("bucket", F.col("b").alias("doc_id"), F.lit(True).alias("is_centre"))
+    members = buckets.join(places, "doc_id").join(is_centre, ["bucket", "doc_id"], "left")
+    others = centres.join(places.toDF("b", "b_places"), "b")
+    return _candidates(
+        members,
+        others,
+        "(is_centre IS NULL OR doc_id > b) AND array_min(array_intersect(places, b_places)) = bucket",
+    )
+
+
 def _most(common: Column, min_percent: int) -> Column:
     """The size of the largest set that a set of ``n_shingles`` can be linked
     with when at most ``common`` of its shingles are in the other."""
@@ -274,7 +292,7 @@ def near_duplicates(
         components, tested, count = None, None, 1
         while True:
             centres = scratch.store(_centres(buckets, count), "centres")
-            pairs = _candidates(buckets, centres)
+            pairs = _candidates(buckets, centres) if count == 1 else _candidates_once(buckets, centres)
             if tested is not None:
                 pairs = pairs.join(tested, ["a", "b"], "left_anti")
             pairs = scratch.store(pairs, "pairs")
