@@ -44,7 +44,7 @@ def dropped_company_rows(stg_company: DataFrame, dim_fund: DataFrame) -> DataFra
     """Every staged company row by the first reason it misses the valuation
     fact: not_valuation, unknown_fund, unknown_company, superseded, or kept."""
     names = star.known_fund_names(dim_fund).withColumn("_known", F.lit(True))
-    tagged = stg_company.join(names, "fund_name", "left").withColumn(
+    tagged = star.join_funds(stg_company, names, "left").withColumn(
         "reason",
         F.when(F.coalesce(F.col("transaction_type") != "Valuation", F.lit(True)), "not_valuation")
         .when(F.col("_known").isNull(), "unknown_fund")

@@ -147,11 +147,9 @@ def accepted_values(stg_fund: DataFrame, stg_company: DataFrame, fct_fund_event:
 
 
 def orphan_company_funds(stg_company: DataFrame, stg_fund: DataFrame) -> DataFrame:
-    return (
-        checks.orphans(stg_company, "fund_name", stg_fund, "fund_name")
-        .groupBy("fund_name")
-        .agg(F.count(F.lit(1)).alias("failures"))
-    )
+    # Counted before the join, so that a fund with many rows is one row there.
+    counts = stg_company.groupBy("fund_name").agg(F.count(F.lit(1)).alias("failures"))
+    return checks.orphans(counts, "fund_name", stg_fund, "fund_name")
 
 
 def sign_by_type(stg_fund: DataFrame) -> DataFrame:

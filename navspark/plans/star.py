@@ -57,24 +57,20 @@ def known_fund_names(dim: DataFrame) -> DataFrame:
     return dim.select("fund_name").where(F.col("fund_name").isNotNull()).distinct()
 
 
-def rows_of_known_funds(rows: DataFrame, funds: DataFrame) -> DataFrame:
-    """Company rows whose ``fund_name`` is in ``funds``.
+def join_funds(rows: DataFrame, funds: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Join company rows with ``funds``, which has one row per ``fund_name``.
 
     One fund may hold a large share of all rows, so each fund is repeated under a
     few slots and rows are dealt to the slots by company: a join on the name alone
     would send that fund to one task."""
     slots = F.explode(F.sequence(F.lit(0), F.lit(FUND_SLOTS - 1))).alias("_slot")
     slot = F.pmod(F.xxhash64("company_id", "company_name"), F.lit(FUND_SLOTS)).cast("int")
-    return (
-        rows.withColumn("_slot", slot)
-        .join(funds.select("fund_name", slots), ["fund_name", "_slot"], "left_semi")
-        .drop("_slot")
-    )
+    return rows.withColumn("_slot", slot).join(funds.select("*", slots), ["fund_name", "_slot"], how).drop("_slot")
 
 
 def _known_companies(stg_company: DataFrame, dim_fund_df: DataFrame, dim_company_df: DataFrame | None) -> DataFrame:
     """Staged company rows whose fund and (id, name) are both known."""
-    rows = rows_of_known_funds(stg_company, known_fund_names(dim_fund_df))
+    rows = join_funds(stg_company, known_fund_names(dim_fund_df))
     if dim_company_df is None:
         # dim_company holds exactly the non-NULL pairs of the same staged rows.
         return rows.where(F.col("company_id").isNotNull() & F.col("company_name").isNotNull())
