@@ -91,6 +91,17 @@ def test_shared_passages_are_found_and_cut(spark):
     assert {i: left[i] for i in (0, 3, 4, 5, 6)} == {i: [*texts, None, ""][i] for i in (0, 3, 4, 5, 6)}
 
 
+def test_passages_around_text_of_its_own_are_found_one_by_one(spark):
+    pick = random.Random(12)
+    opening, ending = (" ".join(_words(pick, 100)) for _ in range(2))
+    texts = [" ".join([opening, *_words(pick, own), ending]) for own in (100, 100, 130)]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA)
+    found = shared_passages(docs)
+    assert sorted((r.doc_id, r.n_words, r.similarity) for r in found.collect()) == [(i, 100, 1.0) for i in (1, 1, 2, 2)]
+    left = {r.doc_id: r.text.split() for r in remove_passages(docs, found).collect()}
+    assert [left[i] for i in (1, 2)] == [t.split()[100:-100] for t in texts[1:]]
+
+
 def test_chains_go_forward_and_alignment_counts_common_words():
     x0, y0 = np.array([0, 20, 35, 45]), np.array([0, 20, 5, 45])
     assert chain(x0, x0 + 10, y0, y0 + 10) == [[0, 1, 3], [2]]
