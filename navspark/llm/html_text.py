@@ -24,6 +24,8 @@ BATCH_PAGES = 500
 
 #: Elements whose contents are never text of the page, and those that are read as raw characters.
 SILENT = {"head", "script", "style", "template", "noscript", "svg", "math", "iframe", "object", "canvas", "select", "textarea", "button", "datalist", "title"}
+#: All that can stand in a page's head; anything else ends it, as its end tag may be left out.
+HEAD_CONTENT = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 RAW = {"script", "style", "textarea", "title", "iframe", "noscript"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = {
@@ -106,6 +108,8 @@ class PageReader:
         return self.blocks
 
     def _add(self, raw: str) -> None:
+        if self._stack[-1].tag == "head" and raw.strip():
+            self._stack.pop()
         if raw and not self._stack[-1].silent:
             self._text.append(raw)
             if any(e.tag == "a" for e in self._stack[-4:]):
@@ -128,6 +132,8 @@ class PageReader:
         self._text, self._linked = [], 0
 
     def _open(self, tag: str, attributes: str) -> None:
+        if self._stack[-1].tag == "head" and tag not in HEAD_CONTENT:
+            self._stack.pop()
         if tag == "br":
             self._add(" ")
             return

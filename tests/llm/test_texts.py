@@ -87,6 +87,12 @@ def test_main_text_of_a_made_up_page(spark):
     assert {r.page_id: r.text for r in extract_text(pages).collect()} == {1: want, 2: "", 3: ""}
 
 
+@pytest.mark.parametrize("start", ["<body><p>", "<p>", "<b>", ""])
+def test_a_head_without_end_tag_ends_where_the_page_begins(start):
+    page = f"<html><head><meta charset=utf-8><title>T</title><style>p {{}}</style>\n{start}Some words of the page, which are its text."
+    assert main_text(page) == "Some words of the page, which are its text."
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     pick = random.Random(9)
     for _ in range(30):
