@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BATCH_PAGES = 500
+#: What a name adds to the cost of calling a block content; long text among content outweighs it.
+NAME_COST = 2.0
 
 #: Elements whose contents are never text of the page, and those that are read as raw characters.
 SILENT = {"head", "script", "style", "template", "noscript", "svg", "math", "iframe", "object", "canvas", "select", "textarea", "button", "datalist", "title"}
@@ -36,6 +38,9 @@ INLINE = {
 #: Elements that hold boilerplate, and those that hold the article.
 OUTER = {"nav", "footer", "aside", "form", "menu", "dialog", "address"}
 INNER = {"article", "main"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Elements whose ids are often made from the titles in them.
+TITLED = {"section", *HEADINGS}
 CLOSED_BY = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 PARAGRAPH_ENDS = {
     "address", "article", "aside", "blockquote", "details", "div", "dl", "fieldset", "figcaption", "figure", "footer",
@@ -52,7 +57,12 @@ _OUTER_NAME = re.compile(
 )
 _INNER_NAME = re.compile(r"(?:^|[\s_-])(?:article|content|entry|main|post|story|text)(?:$|[\s_-])", re.I)
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+#: Names that say what else a wrapper holds, such as "has-sidebar", and not what it is.
+_BESIDE = re.compile(r"(?:^|(?<=\s))(?:has|hide|is|no|show|with|without)[_-]\S+", re.I)
+#: Names of parts that may hold articles of their own, which aren't the page's.
+_OTHER_ARTICLES = re.compile(r"(?:^|[\s_-])(?:comments?|promo\w*|recommend\w*|related|replies|reply|sponsor\w*)(?:$|[\s_-])", re.I)
+_DISCUSSION = {"comments", "disqus_thread", "replies", "respond"}
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"\shidden(?=[\s=/]|$)|display\s*:\s*none", re.I)
 
 
@@ -63,6 +73,7 @@ class TextBlock:
     text: str
     path: tuple[int, ...]
     outer: bool
+    named: bool
     inner: bool
     heading: bool
     linked: int
@@ -72,9 +83,11 @@ class TextBlock:
 class _Element:
     tag: str
     number: int
-    outer: bool
-    inner: bool
-    silent: bool
+    outer: bool = False
+    named: bool = False
+    inner: bool = False
+    silent: bool = False
+    others: bool = False
 
 
 @dataclass
@@ -82,7 +95,7 @@ class PageReader:
     """Cuts a page into text blocks; tolerates unclosed and stray tags."""
 
     blocks: list[TextBlock] = field(default_factory=list)
-    _stack: list[_Element] = field(default_factory=lambda: [_Element("", 0, False, False, False)])
+    _stack: list[_Element] = field(default_factory=lambda: [_Element("", 0)])
     _text: list[str] = field(default_factory=list)
     _linked: int = 0
     _count: int = 0
@@ -124,8 +137,9 @@ class PageReader:
                     text,
                     tuple(e.number for e in around),
                     around[-1].outer,
+                    around[-1].named,
                     around[-1].inner,
-                    around[-1].tag in {"h1", "h2", "h3", "h4", "h5", "h6"},
+                    around[-1].tag in HEADINGS,
                     self._linked,
                 )
             )
@@ -144,23 +158,36 @@ class PageReader:
         if tag in VOID:
             return
         above = self._stack[-1]
-        names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)) if attributes else ""
-        article = tag in INNER and not _OUTER_NAME.search(names)
-        outer = tag in OUTER or (tag == "header" and not above.inner) or bool(names and _OUTER_NAME.search(names))
-        if tag in {"html", "body", "article", "main"}:
-            outer = outer and tag == "article" and bool(re.search(r"comment|reply|related|sponsor|promo", names, re.I))
+        names = self._names(tag, attributes) if attributes else ""
         hidden = bool(attributes and _HIDDEN.search(attributes))
+        whole = tag in {"html", "body", "main"}
+        others = not whole and bool(_OTHER_ARTICLES.search(names))
+        named = not whole and (others if tag == "article" else bool(_OUTER_NAME.search(names)))
+        outer = tag in OUTER or (tag == "header" and not above.inner)
+        article = tag == "main" or (tag == "article" and not named and not above.others)
         self._count += 1
         self._stack.append(
             _Element(
                 tag,
                 self._count,
-                above.outer or outer,
-                (above.inner or article or bool(names and _INNER_NAME.search(names))) and not outer,
+                outer or (above.outer and not article),
+                named or (above.named and not article),
+                article or ((above.inner or bool(_INNER_NAME.search(names))) and not outer and not named),
                 above.silent or tag in SILENT or (hidden and tag not in {"html", "body"}),
+                others or (above.others and tag != "main"),
             )
         )
 
+    def _names(self, tag: str, attributes: str) -> str:
+        """The names that tell what an element is; ids made from titles in an article don't."""
+        names = []
+        for kind, *values in _NAMES.findall(attributes):
+            value = "".join(values)
+            titled = tag in TITLED and (self._stack[-1].inner or tag != "section")
+            if kind.lower() != "id" or not titled or value.lower() in _DISCUSSION:
+                names.append(value)
+        return _BESIDE.sub("", " ".join(names))
+
     def _close_open(self, tags: set[str]) -> None:
         """Close elements that a new one ends implicitly, inline ones inside them too."""
         for depth in range(len(self._stack) - 1, 0, -1):
@@ -190,6 +217,8 @@ def label_costs(block: TextBlock) -> tuple[float, float]:
     boilerplate = 0.4 + 0.25 * log1p(words) * (1 - links) + 0.5 * block.heading
     if block.outer:
         content += 12.0
+    elif block.named:
+        content += NAME_COST
     elif block.inner:
         boilerplate += 8.0
     return content, boilerplate

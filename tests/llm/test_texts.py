@@ -93,6 +93,21 @@ def test_a_head_without_end_tag_ends_where_the_page_begins(start):
     assert main_text(page) == "Some words of the page, which are its text."
 
 
+@pytest.mark.parametrize(
+    ("page", "want"),
+    [
+        ('<div class="layout has-sidebar"><article><p>The text.</p></article><div class="sidebar">Links</div></div>', "The text."),
+        ('<div class="header-layout sidebar"><article><p>The text.</p></article><p>Links</p></div>', "The text."),
+        ('<form id="search"><main><p>The text.</p></main></form>', "The text."),
+        ('<article><h2 id="search-results">Found</h2><section id="related-work"><p>Others.</p></section></article>', "Found Others."),
+        ('<article><p>The text.</p><section id="comments"><p>I like it.</p></section></article>', "The text."),
+        ('<article><p>The text.</p></article><div class="related"><article><p>Another one.</p></article></div>', "The text."),
+    ],
+)
+def test_names_of_wrappers_and_titles_do_not_hide_the_article(page, want):
+    assert main_text(f"<html><body>{page}</body></html>") == want
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     pick = random.Random(9)
     for _ in range(30):
