@@ -19,6 +19,9 @@ from navspark.llm.pieces import encode_pieces
 from navspark.llm.quality import KEEP_SCORE, score_quality, train_quality_model
 from navspark.llm.scratch import Scratch
 
+#: Hundredths of their shingles that near duplicates have in common, and bands and rows
+#: that miss a pair right at that threshold once in 150,000 times.
+NEAR_DUPLICATE = {"min_percent": 80, "bands": 30, "rows": 5}
 PIECE_MODEL = "piece_bpe_32k.model"
 
 
@@ -33,7 +36,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
     Documents without a doc_id or without words stay.
     """
-    return without(docs, near_duplicates(docs).where("NOT kept"), "doc_id")
+    return without(docs, near_duplicates(docs, **NEAR_DUPLICATE).where("NOT kept"), "doc_id")
 
 
 def cut_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from corpus_pipeline import keep_one_of_near_duplicates
 from navspark.llm.benchmark_leaks import find_leaks
 from navspark.llm.minhash import near_duplicates
 from navspark.llm.passages import align, chain, remove_passages, shared_passages
@@ -56,6 +57,16 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_corpus_keeps_one_of_texts_with_four_fifths_in_common(spark):
+    pick = random.Random(5)
+    words = _words(pick, 104)
+    texts = [" ".join([*words[:own], *_words(pick, 104 - own)]) for own in (104, 93, 92)]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts[:2])], SCHEMA)
+    assert [r.doc_id for r in keep_one_of_near_duplicates(spark, docs, "").collect()] == [0]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts[::2])], SCHEMA)
+    assert keep_one_of_near_duplicates(spark, docs, "").count() == 2
+
+
 def test_repeated_strings_match_brute_force(spark):
     pick, length = random.Random(8), 400
     shared = " ".join(_words(pick, 150))
