@@ -113,6 +113,20 @@ def test_passages_around_text_of_its_own_are_found_one_by_one(spark):
     assert [left[i] for i in (1, 2)] == [t.split()[100:-100] for t in texts[1:]]
 
 
+def test_passages_of_long_words_are_cut_whole(spark):
+    pick = random.Random(2)
+    shared = _words(pick, 60)
+    shared[:15] = [f"https://example.org/{'é' * 60}/{k}" for k in range(15)]
+    shared[-15:] = [f"https://example.org/{'漢' * 50}/{k}" for k in range(15)]
+    texts = [" ".join([*_words(pick, 30), *shared, *_words(pick, 30)]) for _ in range(2)]
+    texts += ["漢" * 700 + " " + " ".join([*shared[15:45], *_words(pick, 20)])] * 2
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA)
+    found = shared_passages(docs)
+    assert [r.n_words for r in found.where("doc_id = 1").collect()] == [60]
+    left = {r.doc_id: r.text for r in remove_passages(docs, found).collect()}
+    assert left[1].split() == texts[1].split()[:30] + texts[1].split()[-30:]
+
+
 def test_chains_go_forward_and_alignment_counts_common_words():
     x0, y0 = np.array([0, 20, 35, 45]), np.array([0, 20, 5, 45])
     assert chain(x0, x0 + 10, y0, y0 + 10) == [[0, 1, 3], [2]]
