@@ -127,6 +127,17 @@ def test_passages_of_long_words_are_cut_whole(spark):
     assert left[1].split() == texts[1].split()[:30] + texts[1].split()[-30:]
 
 
+def test_passages_with_scattered_changes_are_all_found(spark):
+    pick, texts = random.Random(21), []
+    for edits in (6, 9, 12) * 15:
+        passage = _words(pick, 60)
+        for inner in (" ".join(passage), _copies(pick, passage, 1, edits)[0]):
+            texts.append(" ".join([*_words(pick, 40), inner, *_words(pick, 40)]))
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA)
+    found = {(r.doc_id, r.source_doc_id) for r in shared_passages(docs).collect()}
+    assert found == {(i + 1, i) for i in range(0, len(texts), 2)}
+
+
 def test_chains_go_forward_and_alignment_counts_common_words():
     x0, y0 = np.array([0, 20, 35, 45]), np.array([0, 20, 5, 45])
     assert chain(x0, x0 + 10, y0, y0 + 10) == [[0, 1, 3], [2]]
