@@ -138,6 +138,17 @@ def test_passages_with_scattered_changes_are_all_found(spark):
     assert found == {(i + 1, i) for i in range(0, len(texts), 2)}
 
 
+def test_passages_are_found_when_earlier_documents_hold_parts_of_them(spark):
+    pick, texts = random.Random(14), []
+    for _ in range(10):
+        passage = _words(pick, 70)
+        for inner in (passage[:40], passage[30:], passage, passage):
+            texts.append(" ".join([*_words(pick, 40), *inner, *_words(pick, 40)]))
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA)
+    found = {(r.doc_id, r.source_doc_id, r.n_words) for r in shared_passages(docs).collect()}
+    assert {(i + 3, i + 2, 70) for i in range(0, len(texts), 4)} <= found
+
+
 def test_chains_go_forward_and_alignment_counts_common_words():
     x0, y0 = np.array([0, 20, 35, 45]), np.array([0, 20, 5, 45])
     assert chain(x0, x0 + 10, y0, y0 + 10) == [[0, 1, 3], [2]]
