@@ -53,8 +53,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``piece_ids``, the sentencepiece ids of each text."""
-    return encode_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+    """Add ``piece_ids``, the sentencepiece ids of each text, and ``decoded``, the text they stand for."""
+    return encode_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL), decode=True)
 
 
 STAGES = [

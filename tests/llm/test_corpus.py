@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from corpus_pipeline import keep_one_of_near_duplicates
+from corpus_pipeline import encode_texts, keep_one_of_near_duplicates
 from navspark.llm.benchmark_leaks import find_leaks
 from navspark.llm.minhash import near_duplicates
 from navspark.llm.passages import align, chain, remove_passages, shared_passages
@@ -190,6 +190,11 @@ def test_pieces_equal_those_of_the_library(spark):
     }
 
 
+def test_corpus_texts_come_with_what_their_pieces_decode_to(spark):
+    docs = spark.createDataFrame([(1, "Two  words\n", "x"), (2, None, "y")], SCHEMA)
+    assert {r.doc_id: r.decoded for r in encode_texts(spark, docs, "").collect()} == {1: "Two  words\n", 2: ""}
+
+
 def test_token_index_follows_doc_order(spark):
     from tokenizers import Tokenizer
 
