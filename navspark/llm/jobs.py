@@ -2,7 +2,7 @@
 
 Every job takes a Spark session and the folder and returns a DataFrame.  Tables:
 ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality), ``pages``
-(page_id, url, html) and ``benchmark`` (item_id, text).  Tokenizer files come from a
+(page_id, url, html), ``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding).  Tokenizer files come from a
 folder of their own, by default the one that ``TOKENIZER_DIR`` names.
 """
 
@@ -17,13 +17,16 @@ from navspark.llm import (
     benchmark_leaks,
     chat,
     html_text,
+    language_model,
     minhash,
     passages,
+    periods,
     pieces,
     quality,
     rules,
     substrings,
     token_files,
+    whitening,
 )
 
 END_OF_DOCUMENT = 2
@@ -134,3 +137,34 @@ def index_token_files(spark: SparkSession, folder: str, tokenizer_dir: str | Non
 def find_shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages that a document shares with an earlier one, small differences allowed."""
     return passages.shared_passages(_table(spark, folder, "documents"))
+
+
+def describe_periodic_runs(docs: DataFrame) -> DataFrame:
+    """Per document: how many periodic runs it has, the longest one, and digests of all
+    runs and of the text without their repeats."""
+    lines = F.expr("array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\\n')), '')")
+    longest = F.expr("array_max(transform(runs, r -> struct(r.length, -r.start AS start, -r.period AS period)))")
+    return periods.periodic_runs(docs).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        (-longest["start"]).alias("start"),
+        longest["length"].alias("length"),
+        (-longest["period"]).alias("period"),
+        F.call_function("div", F.lit(1000) * longest["length"], -longest["period"]).alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's leading whitened components."""
+    return whitening.whiten(_table(spark, folder, "embeddings"), "vec_id", "embedding").withColumnRenamed("id", "vec_id")
+
+
+def score_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document's text is by a language model that doesn't see a seventh of them."""
+    held = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(7)) == 2
+    scored = language_model.score_texts(_table(spark, folder, "documents"), ~held)
+    return scored.select(
+        "doc_id", F.coalesce(held, F.lit(False)).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
