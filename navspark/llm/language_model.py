@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -25,7 +26,7 @@ from navspark.llm.totals import array_total, packed
 from navspark.llm.words import blocks, find_words, prefix_hash, span_hash
 
 #: Words whose counts every task holds, some 17 bytes each.
-BROADCAST_WORDS = 1 << 19
+BROADCAST_WORDS = 1 << 18
 #: Classes: the end of a text, frequent words, frequent endings, and all other words.
 OWN_CLASSES = 127
 ENDING_CLASSES = 127
@@ -35,8 +36,10 @@ END = 0
 
 CONTEXT = 4
 WIDTH = 24
-NOISE = 48
-BATCH = 2048
+NOISE = 40
+#: Tokens handled at once; matrix products of this size stay within one thread and its cache.
+BATCH = 512
+SCORE_BATCH = 64
 RATE = 0.1
 #: Copies of the network are averaged so many times in a pass over the corpus.
 ROUNDS = 3
@@ -117,9 +120,21 @@ class Vocabulary:
         return np.where(self.endings[at] == endings, self.ending_classes[at], OTHER).astype(np.uint8)
 
 
+def _frequent_words(counted: DataFrame) -> pd.DataFrame:
+    """The most frequent words, as many as fit into ``BROADCAST_WORDS``.
+
+    A histogram of the counts' logarithms tells from which count on.
+    """
+    step = F.floor(F.log2("n") * 16)
+    sizes = counted.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect()
+    fitting = np.cumsum([row["count"] for row in sizes]) <= BROADCAST_WORDS
+    least = sizes[int(fitting.sum()) - 1].step if fitting.any() else float("inf")
+    return counted.where(step >= least).toArrow().to_pandas()
+
+
 def build_vocabulary(counted: DataFrame) -> Vocabulary:
     """Choose classes by the counts of ``count_words``."""
-    top = counted.orderBy(F.desc("n"), "word").limit(BROADCAST_WORDS).toPandas()
+    top = _frequent_words(counted)
     total = counted.agg(
         F.coalesce(F.sum("c"), F.lit(0)).alias("tokens"),
         F.count_if(F.col("c") > 0).alias("types"),
@@ -228,8 +243,12 @@ class Network:
 
     def log_probabilities(self, context: np.ndarray, following: np.ndarray) -> np.ndarray:
         """Natural logarithm of the probability of each following class, normalised over all classes."""
-        scores = self.expect(context) @ self.said.T + self.bias
-        scores -= scores.max(axis=1, keepdims=True)
+        vector = self.expect(context)
+        scores = vector @ self.said.T
+        scores += self.bias
+        # Scores that exponentials can't hold are rare; only then does it pay to look for the greatest.
+        if np.abs(vector).max() * np.abs(self.said).sum(axis=1).max() + np.abs(self.bias).max() > 80:
+            scores -= scores.max(axis=1, keepdims=True)
         own = scores[np.arange(len(following)), following]
         return own - np.log(np.exp(scores, out=scores).sum(axis=1))
 
@@ -258,9 +277,11 @@ def _positions(classes: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.n
 
 def _added(rows: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Per class, the sum of the ``values`` of its rows."""
-    marks = np.zeros((CLASSES, len(rows)), np.float32)
-    marks[rows, np.arange(len(rows))] = 1
-    return marks @ values
+    order = np.argsort(rows, kind="stable")
+    found, first = np.unique(rows[order], return_index=True)
+    total = np.zeros((CLASSES, values.shape[1]), np.float32)
+    total[found] = np.add.reduceat(values[order], first, axis=0)
+    return total
 
 
 def learn(net: Network, spent: Network, context: np.ndarray, following: np.ndarray, shares: np.ndarray, pick: np.random.Generator) -> None:
@@ -331,7 +352,7 @@ def _judge(net: Network, weights: np.ndarray):
             total = np.zeros(batch.num_rows)
             for row, context, following in _positions(batch.column("classes")):
                 found = np.concatenate(
-                    [net.log_probabilities(context[i : i + BATCH], following[i : i + BATCH]) for i in range(0, len(row), BATCH)]
+                    [net.log_probabilities(context[i : i + SCORE_BATCH], following[i : i + SCORE_BATCH]) for i in range(0, len(row), SCORE_BATCH)]
                 )
                 total += np.bincount(row, found / np.log(10) - logs[following], batch.num_rows)
             names = [n for n in batch.schema.names if n != "classes"]
