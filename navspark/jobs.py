@@ -119,6 +119,24 @@ def company_nav_ownership_by_id(spark: SparkSession, data_dir: str) -> DataFrame
     return nav.company_nav_ownership_by_id(p.fct_fund_event, p.fct_company_valuation, p.dim_fund)
 
 
+def _dated_facts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Fund events, company valuations and the dated history of fund sizes."""
+    p = FundPipeline(spark, data_dir)
+    return p.fct_fund_event, p.fct_company_valuation, ledger.fund_size_history(p.dated_ledger)
+
+
+def company_nav_dated_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ownership-method company NAV per company id, from the fund size in force on each date."""
+    return nav.company_nav_dated_size(*_dated_facts(spark, data_dir))
+
+
+def explain_nav_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What separates the sum of company NAVs by ownership from each fund's NAV."""
+    events, valuations, sizes = _dated_facts(spark, data_dir)
+    allocated = nav.company_nav_by_allocation(nav.fund_nav(events), valuations)
+    return reports.explain_nav_gap(allocated, nav.company_nav_dated_size(events, valuations, sizes))
+
+
 def nav_marts_from_csv(spark: SparkSession, data_dir: str, up_to=None, out_dir: str | None = None) -> DataFrame:
     """Build and store the three NAV marts from CSV extracts in dated folders, leaving
     out folders dated after ``up_to``; returns the rows of all three."""

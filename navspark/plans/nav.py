@@ -163,22 +163,25 @@ def company_valuation_asof(fct_fund_event: DataFrame, fct_company_valuation: Dat
     return carried.select("fund_name", "company_id", "asof_date", "valuation_date", "company_valuation")
 
 
+def _calendar_with_shares(own: DataFrame) -> DataFrame:
+    """Per fund and reporting date, the ownership shares of all its sizes, as ``_shares``."""
+    share = F.struct("fund_size", "ownership_pct")
+    return own.groupBy("fund_name", F.col("asof_date").alias("date")).agg(F.collect_list(share).alias("_shares"))
+
+
 def company_nav_by_ownership(
     fct_fund_event: DataFrame, fct_company_valuation: DataFrame, dim_fund: DataFrame
 ) -> DataFrame:
     """Company NAV per fund, company name and reporting date: carried
     valuation times ownership share (one row per fund size)."""
-    calendar = reporting_dates(fct_fund_event, fct_company_valuation).select("fund_name", "date")
     by_name = (
         fct_company_valuation.where(F.col("valuation_date").isNotNull())
         .groupBy("fund_name", "company_name", "valuation_date")
         .agg(F.max("valuation_amount").alias("company_valuation"))
     )
+    calendar = _calendar_with_shares(ownership_pct(fct_fund_event, fct_company_valuation, dim_fund))
     carried = carry_forward(calendar, by_name, ["fund_name"], ["company_name"], "date", "valuation_date", "nav_date")
-    own = ownership_pct(fct_fund_event, fct_company_valuation, dim_fund).select(
-        "fund_name", F.col("asof_date").alias("nav_date"), "ownership_pct"
-    )
-    return carried.join(own, ["fund_name", "nav_date"], "inner").select(
+    return carried.withColumn("ownership_pct", F.explode("_shares.ownership_pct")).select(
         "fund_name",
         "company_name",
         "nav_date",
@@ -188,23 +191,81 @@ def company_nav_by_ownership(
     )
 
 
+def _valuations_by_id(fct_company_valuation: DataFrame) -> DataFrame:
+    return fct_company_valuation.where(F.col("valuation_date").isNotNull()).select(
+        "fund_name", "company_id", "company_name", "valuation_date", F.col("valuation_amount").alias("company_valuation")
+    )
+
+
 def company_nav_ownership_by_id(
     fct_fund_event: DataFrame, fct_company_valuation: DataFrame, dim_fund: DataFrame
 ) -> DataFrame:
     """Ownership-method company NAV per company id: ids that share a name stay apart,
     and an id with several names is one company, under the name last valued."""
-    calendar = reporting_dates(fct_fund_event, fct_company_valuation).select("fund_name", "date")
-    obs = fct_company_valuation.where(F.col("valuation_date").isNotNull()).select(
-        "fund_name", "company_id", "company_name", "valuation_date", F.col("valuation_amount").alias("company_valuation")
+    calendar = _calendar_with_shares(ownership_pct(fct_fund_event, fct_company_valuation, dim_fund))
+    obs = _valuations_by_id(fct_company_valuation)
+    carried = carry_forward(calendar, obs, ["fund_name"], ["company_id"], "date", "valuation_date", "nav_date")
+    return carried.withColumn("_share", F.explode("_shares")).select(
+        "fund_name",
+        "company_id",
+        "company_name",
+        "nav_date",
+        "_share.fund_size",
+        "company_valuation",
+        "_share.ownership_pct",
+        money_times_ratio(F.col("company_valuation"), F.col("_share.ownership_pct")).alias("company_nav"),
+    )
+
+
+def dated_ownership(
+    fct_fund_event: DataFrame, fct_company_valuation: DataFrame, size_history: DataFrame
+) -> DataFrame:
+    """Per fund reporting date: the fund size in force that day and the share of it
+    committed to date (0 unless the size is above 0).
+
+    ``size_history`` has fund_name, fund_size and valid_from of each period in which a
+    fund kept its size; a period ends where the next one begins."""
+    dates = reporting_dates(fct_fund_event, fct_company_valuation).select(
+        "fund_name", "date", F.lit(None).cast("decimal(38,9)").alias("committed"), F.lit(None).cast("bigint").alias("size")
     )
+    commitments = fct_fund_event.where(
+        (F.col("transaction_type") == "Commitment") & F.col("transaction_date").isNotNull()
+    ).select("fund_name", F.col("transaction_date").alias("date"), F.col("transaction_amount").alias("committed"), F.lit(None).alias("size"))
+    sizes = size_history.select(
+        "fund_name", F.col("valid_from").alias("date"), F.lit(None).alias("committed"), F.col("fund_size").alias("size")
+    )
+    # A size may come into force on a day that isn't a reporting date.
+    days = (
+        dates.withColumn("_reported", F.lit(True))
+        .unionByName(commitments.withColumn("_reported", F.lit(False)))
+        .unionByName(sizes.withColumn("_reported", F.lit(False)))
+        .groupBy("fund_name", "date")
+        .agg(F.max("_reported").alias("_reported"), F.sum("committed").alias("committed"), F.max("size").alias("size"))
+    )
+    days = carry_last(days, ["fund_name"], "date", F.col("size"), "fund_size")
+    days = running_sum(days, ["fund_name"], "date", F.col("committed"), "_total").where("_reported")
+    total = money(F.coalesce(F.col("_total"), F.lit(0)))
+    share = F.when(F.col("fund_size") > 0, rounded_ratio(total, F.col("fund_size"), 0)).otherwise(F.lit(0).cast(RATIO))
+    return days.select("fund_name", "date", "fund_size", share.alias("ownership_pct"))
+
+
+def company_nav_dated_size(
+    fct_fund_event: DataFrame, fct_company_valuation: DataFrame, size_history: DataFrame
+) -> DataFrame:
+    """Ownership-method company NAV with one row per fund, company id and reporting date.
+
+    A fund that changed its size has one ownership share on each date, from the size in
+    force then, so a later change never alters an earlier NAV."""
+    calendar = dated_ownership(fct_fund_event, fct_company_valuation, size_history)
+    obs = _valuations_by_id(fct_company_valuation)
     carried = carry_forward(calendar, obs, ["fund_name"], ["company_id"], "date", "valuation_date", "nav_date")
-    own = ownership_pct(fct_fund_event, fct_company_valuation, dim_fund).withColumnRenamed("asof_date", "nav_date")
-    return carried.join(own, ["fund_name", "nav_date"], "inner").select(
+    return carried.select(
         "fund_name",
         "company_id",
         "company_name",
         "nav_date",
         "fund_size",
+        "valuation_date",
         "company_valuation",
         "ownership_pct",
         money_times_ratio(F.col("company_valuation"), F.col("ownership_pct")).alias("company_nav"),

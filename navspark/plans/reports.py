@@ -202,3 +202,40 @@ def nav_by_sector_country(stg_fund: DataFrame, quarter_nav: DataFrame) -> DataFr
         .groupBy("quarter_end", "sector", "country")
         .agg(F.count(F.lit(1)).alias("n_funds"), money(F.sum("nav")).alias("total_nav"))
     )
+
+
+def explain_nav_gap(allocated: DataFrame, owned: DataFrame) -> DataFrame:
+    """Per fund and date, why company NAVs by ownership don't add up to the fund's NAV.
+
+    ``allocated`` is the allocation mart and ``owned`` the ownership mart with dated sizes.
+    Going from the one to the other, ``carried_effect`` takes out companies that weren't
+    valued that day, ``share_effect`` replaces ownership by allocation for the others, and
+    ``rounding_effect`` is what allocation itself leaves.  The effects add up exactly."""
+    nav = F.coalesce("company_nav", F.lit(0)).cast("decimal(28,9)")
+    # One digit less than the most possible: sums and differences then keep all nine places.
+    exact, whole = "decimal(37,9)", "decimal(38,9)"
+    shares = allocated.groupBy("fund_name", "nav_date").agg(
+        F.sum(nav).cast(exact).alias("_allocated"), F.first("fund_nav").alias("fund_nav")
+    )
+    carried = F.col("valuation_date") < F.col("nav_date")
+    sums = owned.groupBy("fund_name", "nav_date").agg(
+        F.sum(F.when(carried, nav)).cast(exact).alias("_carried"), F.sum(F.when(~carried, nav)).cast(exact).alias("_fresh")
+    )
+    zero = F.lit(0).cast(exact)
+    explained = shares.join(sums, ["fund_name", "nav_date"], "left").select(
+        "fund_name",
+        "nav_date",
+        "fund_nav",
+        "_allocated",
+        F.coalesce("_carried", zero).alias("_carried"),
+        F.coalesce("_fresh", zero).alias("_fresh"),
+    )
+    return explained.select(
+        "fund_name",
+        "nav_date",
+        (F.col("_carried") + F.col("_fresh")).cast(whole).alias("ownership_nav"),
+        (-F.col("_carried")).cast(whole).alias("carried_effect"),
+        (F.col("_allocated") - F.col("_fresh")).cast(whole).alias("share_effect"),
+        (F.col("fund_nav") - F.col("_allocated")).cast(whole).alias("rounding_effect"),
+        "fund_nav",
+    )

@@ -208,3 +208,44 @@ def test_times_do_not_depend_on_the_session_zone(spark, pipe, zone):
         assert rows_of(jobs.check_freshness(spark, data_dir(SMALL), moment + dt.timedelta(days=4)).collect()) == ages
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_ownership_follows_the_fund_size_in_force(spark):
+    """Alder grows from 100 to 200 on a day without reports; Birch never has a size above 0."""
+
+    def fund(name, size, kind, date, amount):
+        return (name, size, kind, 1.0, d(date), amount, *PLACE, *MARCH)
+
+    funds = [
+        fund("Alder", 100.0, "Commitment", "2021-01-01", 50.0),
+        fund("Alder", None, "Valuation", "2021-03-31", 40.0),
+        fund("Alder", 200.0, "Fee", "2021-05-15", 1.0),
+        fund("Alder", None, "Commitment", "2021-06-30", 10.0),
+        fund("Birch", 0.0, "Commitment", "2021-01-01", 5.0),
+    ]
+    companies = [
+        ("Alder", 1, "Oak", "Valuation", 1, d("2021-03-31"), 1000.0),
+        ("Alder", 1, "Oak Ltd", "Valuation", 1, d("2021-07-31"), 3000.0),
+        ("Alder", 2, "Elm", "Valuation", 1, d("2021-06-30"), None),
+        ("Birch", 1, "Oak", "Valuation", 1, d("2021-01-01"), 7.0),
+    ]
+    stg = staged(spark, funds)
+    valuations = star.fct_company_valuation(staging.stage_companies(company_rows(spark, companies), aliases(spark)), star.dim_fund(stg))
+    got = nav.company_nav_dated_size(star.fct_fund_event(stg), valuations, ledger.fund_size_history(stg)).collect()
+    march, may, june, july = (d(f"2021-{day}") for day in ("03-31", "05-15", "06-30", "07-31"))
+    assert rows_of(got) == rows_of(
+        [
+            ("Alder", 1, "Oak", march, 100, march, 1000, Decimal("0.5"), 500),
+            ("Alder", 1, "Oak", may, 200, march, 1000, Decimal("0.25"), 250),
+            ("Alder", 1, "Oak", june, 200, march, 1000, Decimal("0.3"), 300),
+            ("Alder", 1, "Oak Ltd", july, 200, july, 3000, Decimal("0.3"), 900),
+            ("Alder", 2, "Elm", june, 200, june, None, Decimal("0.3"), None),
+            ("Alder", 2, "Elm", july, 200, june, None, Decimal("0.3"), None),
+            ("Birch", 1, "Oak", d("2021-01-01"), 0, d("2021-01-01"), 7, 0, 0),
+        ]
+    )
+
+
+def test_effects_add_up_to_the_nav_gap(spark):
+    for row in jobs.explain_nav_gap(spark, data_dir(SMALL)).collect():
+        assert row.ownership_nav + row.carried_effect + row.share_effect + row.rounding_effect == row.fund_nav
