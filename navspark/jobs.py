@@ -32,6 +32,8 @@ from navspark.plans import (
 )
 from navspark.plans.pipeline import FundPipeline
 from navspark.sources.extracts import read_table
+from navspark.sources.lines import parse_lines
+from navspark.sources.schemas import FUND_BUSINESS_COLUMNS, RAW_FUND_SCHEMA
 from navspark.sources.sinks import export_csv, join_path, output_dir, publish_view, write_table
 
 # Stored table names.
@@ -59,6 +61,17 @@ def stage_company_extract(spark: SparkSession, data_dir: str, out_dir: str | Non
     return _store(spark, FundPipeline(spark, data_dir).stg_company, STG_COMPANY, out_dir)
 
 
+def load_fund_extract_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parse the lines of fund extracts one by one.  Sound ones are stored as ``fund_line_ledger``
+    and malformed ones as ``fund_line_quarantine``; returns both."""
+    lines = read_table(spark, data_dir, "fund_extract_lines").where(F.coalesce(F.col("line_no") != 1, F.lit(True)))
+    fields = [f for f in RAW_FUND_SCHEMA.fields if f.name in FUND_BUSINESS_COLUMNS]
+    rows = parse_lines(lines.select("line_id", "extract_file", "line_no", "line"), fields)
+    sound = _store(spark, rows.where("problem IS NULL").drop("problem", "malformed_line"), "fund_line_ledger", out_dir)
+    malformed = _store(spark, rows.where("problem IS NOT NULL").drop(*FUND_BUSINESS_COLUMNS), "fund_line_quarantine", out_dir)
+    return sound.unionByName(malformed, allowMissingColumns=True).select(*rows.columns)
+
+
 def load_country_lookup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the country lookup keyed by letters-only spelling; ``conflict``
     marks keys whose aliases name different countries."""
@@ -139,8 +152,10 @@ def explain_nav_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nav_marts_from_csv(spark: SparkSession, data_dir: str, up_to=None, out_dir: str | None = None) -> DataFrame:
     """Build and store the three NAV marts from CSV extracts in dated folders, leaving
-    out folders dated after ``up_to``; returns the rows of all three."""
+    out folders dated after ``up_to``; returns the rows of all three.  Malformed records
+    go to ``malformed_lines`` with the name of their file."""
     p = FundPipeline(spark, data_dir, fmt="csv", known_at=up_to)
+    _store(spark, p.malformed, "malformed_lines", out_dir)
     marts = {
         FUND_NAV: p.fund_nav.withColumnRenamed("date", "nav_date"),
         OWNERSHIP_MART: p.company_nav_by_ownership.withColumnRenamed("company_nav", "nav"),

@@ -30,7 +30,9 @@ from navspark.sources.extracts import (
     read_company_extract,
     read_country_aliases,
     read_fund_extract,
+    read_malformed,
 )
+from navspark.sources.schemas import RAW_COMPANY_SCHEMA, RAW_FUND_SCHEMA
 from navspark.sources.sinks import join_path, work_dir
 
 INPUT_FORMAT_CONF = "navspark.input.format"
@@ -83,6 +85,16 @@ class FundPipeline:
     def aliases(self) -> DataFrame:
         return read_country_aliases(self.spark, self._path("country_aliases"), self.fmt)
 
+    @cached_property
+    def malformed(self) -> DataFrame:
+        """Records of both CSV extracts that don't fit their schema, by ``source``."""
+        extracts = {"fund_transactions": RAW_FUND_SCHEMA, "company_transactions": RAW_COMPANY_SCHEMA}
+        fund, company = (
+            self._known(read_malformed(self.spark, self._path(name), schema)).select(F.lit(name).alias("source"), "*")
+            for name, schema in extracts.items()
+        )
+        return fund.unionByName(company)
+
     # staging ----------------------------------------------------------
     @cached_property
     def lookup(self) -> DataFrame:
