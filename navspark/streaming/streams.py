@@ -9,13 +9,17 @@ after the last committed batch.  A replayed batch replaces its own part only.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from navspark.plans import nav, quality, staging
+from navspark.plans import quality, staging
 from navspark.sources.schemas import RAW_COMPANY_SCHEMA, RAW_FUND_SCHEMA
 from navspark.sources.sinks import join_path
 from navspark.streaming import state
+from navspark.streaming.keyed_nav import REVISION_SCHEMA, FundNavState
 
 
 def _file_stream(spark: SparkSession, landing: str, schema) -> DataFrame:
@@ -60,6 +64,24 @@ def stream_company_valuations(
     return state.valuation_fact_from_state(stored, known)
 
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def _rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started meanwhile keep their state in RocksDB, which state per key needs."""
+    before = spark.conf.get(STATE_STORE_CONF, None)
+    spark.conf.set(STATE_STORE_CONF, ROCKSDB)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE_CONF)
+        else:
+            spark.conf.set(STATE_STORE_CONF, before)
+
+
 def stream_fund_nav(
     spark: SparkSession,
     fund_landing: str,
@@ -68,31 +90,30 @@ def stream_fund_nav(
 ) -> DataFrame:
     """Keep the fund NAV mart current from a stream of fund extract files.
 
-    Each batch adds its events to the state and a revision of the mart: the whole
-    NAV history of every fund that it touches, so a late restatement revises every
-    date it affects.  A fund's newest revision is the one that counts."""
+    The stream keeps each fund's events as state (``keyed_nav``).  Each batch adds the
+    NAVs that its events change as a revision of the mart, so a late restatement revises
+    every date it affects.  The newest revision of a fund and date counts."""
     root = root.rstrip("/")
-    state_path = join_path(root, "fund_event_state")
-    mart_path = join_path(root, "fund_nav")
+    mart_path = join_path(root, "fund_nav_revisions")
     lookup = staging.join_ready_lookup(aliases)
+    events = staging.stage_funds(_file_stream(spark, fund_landing, RAW_FUND_SCHEMA), None, lookup=lookup)
+    revisions = (
+        events.where(F.col("transaction_date").isNotNull())
+        .select(*state.FUND_STATE_COLUMNS)
+        .groupBy("fund_name")
+        .transformWithState(FundNavState(), REVISION_SCHEMA, "Update", "None")
+    )
 
-    def upsert(batch: DataFrame, epoch_id: int) -> None:
-        stg = staging.stage_funds(batch, None, lookup=lookup)
-        state.add_part(state.fund_state_rows(stg), state_path, str(epoch_id))
-        stored = state.read_parts(spark, state_path, state.FUND_STATE_SCHEMA)
-        touched = stored.where(F.col("part") == str(epoch_id)).select("fund_name").distinct()
-        events = state.fund_fact_from_state(stored.join(touched, "fund_name", "left_semi"))
-        # A row without a date marks the revision of funds that have no NAV left.
-        marks = touched.select("fund_name", F.lit(None).cast("date"), F.lit(None).cast("decimal(24,9)"))
-        state.add_part(nav.fund_nav(events).select("fund_name", "date", "nav").unionAll(marks), mart_path, str(epoch_id))
-
-    writer = _file_stream(spark, fund_landing, RAW_FUND_SCHEMA).writeStream.foreachBatch(upsert)
-    _run(writer, join_path(root, "_checkpoint"))
-    revisions = state.read_parts(spark, mart_path, "fund_name string, date date, nav decimal(24,9)").withColumn(
-        "part", F.col("part").cast("bigint")
+    def publish(batch: DataFrame, epoch_id: int) -> None:
+        state.add_part(batch, mart_path, str(epoch_id))
+
+    with _rocksdb_state(spark):
+        _run(revisions.writeStream.outputMode("update").foreachBatch(publish), join_path(root, "_checkpoint"))
+    stored = state.read_parts(spark, mart_path, REVISION_SCHEMA)
+    newest = F.max_by(F.struct("nav", "counts"), F.col("part").cast("bigint"))
+    return (
+        stored.groupBy("fund_name", "date").agg(newest.alias("_newest")).where("_newest.counts").select("fund_name", "date", "_newest.nav")
     )
-    newest = revisions.groupBy("fund_name").agg(F.max("part").alias("part"))
-    return revisions.join(newest, ["fund_name", "part"]).where(F.col("date").isNotNull()).select("fund_name", "date", "nav")
 
 
 def stream_quality_monitor(

@@ -4,13 +4,16 @@ stop and restart in the middle of the files."""
 from __future__ import annotations
 
 import datetime as dt
+import random
+from decimal import Decimal
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from navspark.plans import quality
 from navspark.plans.pipeline import FundPipeline
-from navspark.streaming import incremental, streams
+from navspark.streaming import incremental, keyed_nav, streams
 from tests.compare import rows_of
 from tests.conftest import data_dir
 
@@ -96,3 +99,62 @@ def test_incremental_load_resumes_and_reruns_idempotently(spark, pipe, tmp_path)
     again = incremental.incremental_load(pipe.raw_fund, pipe.raw_company, pipe.aliases, root)
     assert spark.read.parquet(again.load_log).count() == logged
     assert rows_of(again.fund_fact().collect()) == rows_of(pipe.fct_fund_event.collect())
+
+
+class _Kept:
+    """A state variable of the stream, kept in memory; counts how often a month is read."""
+
+    def __init__(self):
+        self.rows, self.reads = {}, 0
+
+    def exists(self):
+        return () in self.rows
+
+    def get(self):
+        return self.rows[()]
+
+    def update(self, value):
+        self.rows[()] = value
+
+    def containsKey(self, key):
+        return key in self.rows
+
+    def getValue(self, key):
+        self.reads += 1
+        return self.rows[key]
+
+    def updateValue(self, key, value):
+        self.rows[key] = value
+
+
+def test_late_events_revise_only_what_they_change():
+    """Events in random order and random batches give the NAVs of all events at once."""
+    pick = random.Random(6)
+    kinds = ["Valuation", "Call", "Distribution", "Commitment", None]
+    events = [
+        Row(
+            transaction_date=dt.date(2020, 1, 1) + dt.timedelta(days=pick.randrange(900)),
+            transaction_type=pick.choice(kinds),
+            transaction_index=pick.choice([None, 1, 2]),
+            transaction_amount=pick.choice([None, *map(Decimal, range(-9, 9)), Decimal(10) ** 14 * 9]),
+        )
+        for _ in range(400)
+    ]
+    latest = {}
+    for e in events:
+        event, version = (e.transaction_date, e.transaction_type), (e.transaction_index, e.transaction_amount)
+        if keyed_nav.newer(version, latest.get(event)):
+            latest[event] = version
+    want = {date: (nav, counts) for date, nav, counts in keyed_nav.month_navs(latest, keyed_nav.OPENING)[0]}
+    processor = keyed_nav.FundNavState()
+    processor.calendar, processor.ledger = _Kept(), _Kept()
+    got = {}
+    while events:
+        batch, events = events[:7], events[7:]
+        got |= {r.date: (r.nav, r.counts) for r in processor.handleInputRows(("Alder",), iter(batch), None)}
+    assert got == want
+    processor.ledger.reads = 0
+    valued = [d for d, k in latest if k == "Valuation"]
+    late = Row(transaction_date=min(valued), transaction_type="Fee", transaction_index=1, transaction_amount=None)
+    list(processor.handleInputRows(("Alder",), iter([late]), None))
+    assert processor.ledger.reads <= 2
