@@ -11,6 +11,8 @@ return the stored copy.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -392,6 +394,17 @@ def run_data_checks(spark: SparkSession, data_dir: str, today=None) -> DataFrame
     )
 
 
+def data_check_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Failures of every data check as of each extract.  The history is kept under ``root``, by
+    default a folder of its own for each ``data_dir``, and a new extract only adds to it."""
+    from navspark.streaming.check_log import update_check_log
+
+    p = FundPipeline(spark, data_dir)
+    folder = hashlib.sha1(p.data_dir.encode()).hexdigest()
+    root = root or join_path(output_dir(spark), "data_check_history", folder)
+    return update_check_log(p.raw_fund, p.raw_company, p.aliases, root)
+
+
 # --- extract monitoring ----------------------------------------------------
 
 

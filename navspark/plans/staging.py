@@ -131,10 +131,15 @@ def stage_funds(
 
 
 def stage_companies(
-    raw: DataFrame, aliases: DataFrame | None, ingested_at: Column | None = None, lookup: DataFrame | None = None
+    raw: DataFrame,
+    aliases: DataFrame | None,
+    ingested_at: Column | None = None,
+    lookup: DataFrame | None = None,
+    extract_time: bool = False,
 ) -> DataFrame:
     """Typed, cleaned company valuation rows (``stg_company``); ``n/a``
-    sentinels in sector, country and region become NULL."""
+    sentinels in sector, country and region become NULL.  With ``extract_time``
+    also ``extracted_at``, when each row's extract was taken."""
     stripped = raw.select(
         strip_ws("fund_name").alias("fund_name"),
         F.col("company_id"),
@@ -147,6 +152,7 @@ def stage_companies(
         strip_ws("country").alias("_country"),
         strip_ws("region").alias("_region"),
         F.col("extract_file").alias("source_filename"),
+        *([F.col("extracted_at")] if extract_time else []),
     )
     cleaned = _cleaned_categories(stripped, ["transaction_type"], scrub_na=False)
     cleaned = _cleaned_categories(cleaned, ["sector", "region"], scrub_na=True)
@@ -155,7 +161,8 @@ def stage_companies(
         "_country_raw", F.when(~F.coalesce(F.lower(country) == F.lit("n/a"), F.lit(False)), country)
     ).drop("_country")
     staged = _standardise_country(cleaned, F.col("_country_raw"), aliases, lookup)
-    return staged.select(*STG_COMPANY_COLUMNS[:-1], _ingested_at(ingested_at).alias("ingested_at"))
+    kept = [*STG_COMPANY_COLUMNS[:-1], *(["extracted_at"] if extract_time else [])]
+    return staged.select(*kept, _ingested_at(ingested_at).alias("ingested_at"))
 
 
 STG_FUND_COLUMNS = [
