@@ -48,6 +48,7 @@ LEAST_TOKENS = 2_000_000
 MOST_PASSES = 8
 
 _CHUNK = 1 << 17
+_ONES = np.ones(CLASSES, np.float32)
 _CODED = "key bigint, doc_id bigint, training boolean, n_tokens bigint, n_known bigint, log_counts double, classes binary, rare array<bigint>"
 
 
@@ -243,14 +244,20 @@ class Network:
 
     def log_probabilities(self, context: np.ndarray, following: np.ndarray) -> np.ndarray:
         """Natural logarithm of the probability of each following class, normalised over all classes."""
-        vector = self.expect(context)
-        scores = vector @ self.said.T
-        scores += self.bias
+        said = np.ascontiguousarray(self.said.T)
+        reach = np.abs(self.said).sum(axis=1).max()
+        vectors = self.expect(context)
         # Scores that exponentials can't hold are rare; only then does it pay to look for the greatest.
-        if np.abs(vector).max() * np.abs(self.said).sum(axis=1).max() + np.abs(self.bias).max() > 80:
-            scores -= scores.max(axis=1, keepdims=True)
-        own = scores[np.arange(len(following)), following]
-        return own - np.log(np.exp(scores, out=scores).sum(axis=1))
+        large = np.abs(vectors).max(initial=0) * reach + np.abs(self.bias).max() > 80
+        found, rows = np.empty(len(following), np.float32), np.arange(SCORE_BATCH)
+        for first in range(0, len(following), SCORE_BATCH):
+            scores = vectors[first : first + SCORE_BATCH] @ said
+            scores += self.bias
+            if large:
+                scores -= scores.max(axis=1, keepdims=True)
+            own = scores[rows[: len(scores)], following[first : first + SCORE_BATCH]]
+            found[first : first + SCORE_BATCH] = own - np.log(np.exp(scores, out=scores) @ _ONES)
+        return found
 
 
 def new_network(shares: np.ndarray) -> Network:
@@ -278,9 +285,10 @@ def _positions(classes: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.n
 def _added(rows: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Per class, the sum of the ``values`` of its rows."""
     order = np.argsort(rows, kind="stable")
-    found, first = np.unique(rows[order], return_index=True)
+    ordered = rows[order]
+    first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
     total = np.zeros((CLASSES, values.shape[1]), np.float32)
-    total[found] = np.add.reduceat(values[order], first, axis=0)
+    total[ordered[first]] = np.add.reduceat(values[order], first, axis=0)
     return total
 
 
@@ -351,9 +359,7 @@ def _judge(net: Network, weights: np.ndarray):
         for batch in batches:
             total = np.zeros(batch.num_rows)
             for row, context, following in _positions(batch.column("classes")):
-                found = np.concatenate(
-                    [net.log_probabilities(context[i : i + SCORE_BATCH], following[i : i + SCORE_BATCH]) for i in range(0, len(row), SCORE_BATCH)]
-                )
+                found = net.log_probabilities(context, following)
                 total += np.bincount(row, found / np.log(10) - logs[following], batch.num_rows)
             names = [n for n in batch.schema.names if n != "classes"]
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), pa.array(total)], [*names, "class_score"])
