@@ -28,6 +28,7 @@ from navspark.plans import (
     monitoring,
     nav,
     quality,
+    reporting_rhythm,
     reports,
     staging,
     star,
@@ -223,6 +224,12 @@ def stale_company_valuations(spark: SparkSession, data_dir: str, max_age_days: i
     return reports.stale_company_valuations(p.fct_company_valuation, calendar, max_age_days)
 
 
+def missing_company_reports(spark: SparkSession, data_dir: str, min_share: float = 0.8, today=None) -> DataFrame:
+    """Periods for which a company's valuation never arrived."""
+    valuations = FundPipeline(spark, data_dir).fct_company_valuation
+    return reporting_rhythm.missing_company_reports(valuations, min_share, today)
+
+
 def quarter_end_nav(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.quarter_end_nav(FundPipeline(spark, data_dir).fund_nav)
 
@@ -308,7 +315,7 @@ def nav_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def superseded_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     p = FundPipeline(spark, data_dir)
-    return history.superseded_transactions(p.stg_fund, p.dim_fund)
+    return history.superseded_transactions(p.dated_ledger, p.dim_fund)
 
 
 def dropped_company_rows(spark: SparkSession, data_dir: str) -> DataFrame:

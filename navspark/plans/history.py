@@ -11,20 +11,24 @@ from navspark.operators.dedup import losers
 from navspark.plans import star
 
 
-def superseded_transactions(stg_fund: DataFrame, dim_fund: DataFrame) -> DataFrame:
+def superseded_transactions(ledger: DataFrame, dim_fund: DataFrame) -> DataFrame:
     """Staged fund rows of known funds that lost to another version of the
     same (fund, date, type), exact copies of the winner included, with the
     winner's index and amount.  Among rows tied on index and amount, the
-    one from the latest extract file is taken as the winner."""
-    rows = stg_fund.join(star.known_fund_names(dim_fund), "fund_name", "left_semi").select(
-        *star.FUND_EVENT_GRAIN, "transaction_index", "transaction_amount", "source_filename"
+    one from the latest extract wins, by ``extracted_at`` and then by file name."""
+    rows = ledger.join(star.known_fund_names(dim_fund), "fund_name", "left_semi").select(
+        *star.FUND_EVENT_GRAIN, "transaction_index", "transaction_amount", "extracted_at", "source_filename"
     )
-    order = [*star.fund_event_order(), F.col("source_filename").desc_nulls_last()]
+    order = [
+        *star.fund_event_order(),
+        F.col("extracted_at").desc_nulls_last(),
+        F.col("source_filename").desc_nulls_last(),
+    ]
     lost = losers(
         rows,
         star.FUND_EVENT_GRAIN,
         order,
-        ["transaction_index", "transaction_amount", "source_filename"],
+        ["transaction_index", "transaction_amount", "extracted_at", "source_filename"],
     ).withColumnRenamed("winning_transaction_index", "winning_index").withColumnRenamed(
         "winning_transaction_amount", "winning_amount"
     )

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from navspark import jobs
-from navspark.plans import investor_report, ledger, matching, nav, reports, staging, star
+from navspark.plans import history, investor_report, ledger, matching, nav, reporting_rhythm, reports, staging, star
 from navspark.plans.pipeline import FundPipeline
 from tests.builders import aliases, company_rows, d, fund_rows
 from tests.compare import rows_of
@@ -249,3 +249,35 @@ def test_ownership_follows_the_fund_size_in_force(spark):
 def test_effects_add_up_to_the_nav_gap(spark):
     for row in jobs.explain_nav_gap(spark, data_dir(SMALL)).collect():
         assert row.ownership_nav + row.carried_effect + row.share_effect + row.rounding_effect == row.fund_nav
+
+
+def test_winner_of_tied_versions_is_of_the_newest_extract(spark):
+    """The newest extract's file name comes first in the alphabet."""
+    tied = [("Alder", 5.0, "Call", 1.0, d("2021-01-01"), 2.0, *PLACE, *extract) for extract in (MARCH, APRIL)]
+    stg = staged(spark, tied)
+    lost = history.superseded_transactions(stg, star.dim_fund(stg)).collect()
+    assert [(r.source_filename, r.winning_amount) for r in lost] == [(MARCH[0], 2)]
+
+
+def test_missing_reports_follow_each_companys_rhythm(spark):
+    quarters = [f"{y}-{m}-28" for y in (2021, 2022) for m in ("02", "05", "08", "11")]
+    reported = {
+        1: [q for q in quarters if q != "2021-08-28"],  # One quarter of eight is missing.
+        2: quarters[:1],
+        3: ["2021-01-05", "2021-01-20", "2023-06-01", "2029-01-01"],  # Months, quarters and years have gaps.
+        4: [f"2021-{m:02}-01" for m in range(1, 11) if m != 4],
+        5: ["2019-12-31", "2020-01-01", "2022-12-31"],
+        6: ["2020-12-31", "2021-01-01", "2022-05-05"],  # A year each, and nothing is missing.
+    }
+    rows = [("Alder", i, "Oak", d(day), Decimal(1)) for i, days in reported.items() for day in days]
+    rows.append(("Alder", 1, "Oak", d("2021-08-28"), None))
+    df = spark.createDataFrame(rows, "fund_name string, company_id long, company_name string, valuation_date date, valuation_amount decimal(24,9)")
+    got = reporting_rhythm.missing_company_reports(df, today=d("2026-01-01")).collect()
+    assert rows_of(got) == rows_of(
+        [
+            ("Alder", 1, "quarter", d("2021-07-01")),
+            ("Alder", 3, "irregular", None),
+            ("Alder", 4, "month", d("2021-04-01")),
+            ("Alder", 5, "irregular", None),
+        ]
+    )
