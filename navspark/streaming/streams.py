@@ -64,22 +64,27 @@ def stream_company_valuations(
     return state.valuation_fact_from_state(stored, known)
 
 
-STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: Parts of the state per key.  Each one is opened for every file, and a fund's events are few, so
+#: many parts would cost more than they save.
+STATE_PARTITIONS = 8
 
 
 @contextmanager
-def _rocksdb_state(spark: SparkSession) -> Iterator[None]:
-    """Streams started meanwhile keep their state in RocksDB, which state per key needs."""
-    before = spark.conf.get(STATE_STORE_CONF, None)
-    spark.conf.set(STATE_STORE_CONF, ROCKSDB)
+def _keyed_state(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Streams started meanwhile keep their state in so many RocksDB parts; a restart keeps their number."""
+    wanted = {
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+        "spark.sql.shuffle.partitions": str(partitions),
+    }
+    before = {name: spark.conf.get(name, None) for name in wanted}
+    for name, value in wanted.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(STATE_STORE_CONF)
-        else:
-            spark.conf.set(STATE_STORE_CONF, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def stream_fund_nav(
@@ -87,6 +92,7 @@ def stream_fund_nav(
     fund_landing: str,
     aliases: DataFrame,
     root: str,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> DataFrame:
     """Keep the fund NAV mart current from a stream of fund extract files.
 
@@ -107,7 +113,7 @@ def stream_fund_nav(
     def publish(batch: DataFrame, epoch_id: int) -> None:
         state.add_part(batch, mart_path, str(epoch_id))
 
-    with _rocksdb_state(spark):
+    with _keyed_state(spark, state_partitions):
         _run(revisions.writeStream.outputMode("update").foreachBatch(publish), join_path(root, "_checkpoint"))
     stored = state.read_parts(spark, mart_path, REVISION_SCHEMA)
     newest = F.max_by(F.struct("nav", "counts"), F.col("part").cast("bigint"))
