@@ -37,6 +37,7 @@ UNKNOWN_PENALTY = 10.0
 _WORDS = re.compile(r" *[^ \n]+| +|\n+")
 _UNIGRAM, _BPE = 1, 2
 _NORMAL, _USER_DEFINED, _BYTE = 1, 4, 6
+_NO_ARC = -2
 
 
 class PieceTransducer:
@@ -71,7 +72,14 @@ class PieceTransducer:
             raise ValueError("a piece of this model runs over the end of a word")
         if len(self._bytes) != 256:
             raise ValueError("only models with byte fallback are supported")
-        self._longest = max(map(len, self._ids))
+        self._arcs = {text[:end]: -1 for text in self._ids for end in range(1, len(text))} | self._ids
+        # For each piece, its length and the next shorter piece that it begins with; the last
+        # entry, -1, is the arc of a character without a piece.
+        self._lengths, self._shorter = [1] * (len(proto.pieces) + 1), [_NO_ARC] * (len(proto.pieces) + 1)
+        for text, i in self._ids.items():
+            self._lengths[i] = len(text)
+            if len(text) > 1:
+                self._shorter[i] = next((self._ids[text[:n]] for n in range(len(text) - 1, 0, -1) if text[:n] in self._ids), -1)
         self._floor = min(self._scores.values()) - UNKNOWN_PENALTY
         self._follows: dict[int, bool] = {}
         self._known: dict[str, bytes] = {}
@@ -94,30 +102,42 @@ class PieceTransducer:
         return self._merged(before + piece) == [before, piece]
 
     def _merge_path(self, word: str) -> list[int]:
-        """The one path of finite weight through the lattice of a BPE model."""
-        ids, follows, size = self._ids, self._follows, len(word)
-        last: list[int | None] = [None] * (size + 1)
-        came = [0] * (size + 1)
-        for start in range(size):
-            before = last[start]
-            for end in range(start + 1, min(size, start + self._longest) + 1):
-                if last[end] is not None:
-                    continue
-                piece = ids.get(word[start:end])
-                if piece is None:
-                    if end == start + 1:
-                        last[end], came[end] = -1, start
-                    continue
-                if start and before != -1:
+        """The one path of finite weight through the lattice of a BPE model.
+
+        Longer arcs are tried first.  A position has one path from the start only, so one
+        from which the end can't be reached is never tried again.
+        """
+        arcs, follows, lengths, size = self._arcs, self._follows, self._lengths, len(word)
+        path: list[tuple[int, int]] = []
+        closed: set[int] = set()
+        start, before, piece = 0, -1, None
+        while start < size:
+            if piece is None:
+                piece, end = -1, start + 1
+                while end <= size and (found := arcs.get(word[start:end])) is not None:
+                    if found >= 0:
+                        piece = found
+                    end += 1
+            while piece != _NO_ARC:
+                end = start + lengths[piece]
+                if end not in closed:
+                    if before < 0 or piece < 0:
+                        break
                     key = before << 24 | piece
                     allowed = follows.get(key)
                     if allowed is None:
-                        allowed = self._may_follow(word[came[start] : start], word[start:end])
-                        follows[key] = allowed
-                    if not allowed:
-                        continue
-                last[end], came[end] = piece, start
-        return self._trace(word, last, came)
+                        allowed = follows[key] = self._may_follow(word[path[-1][0] : start], word[start:end])
+                    if allowed:
+                        break
+                piece = self._shorter[piece]
+            if piece == _NO_ARC:
+                closed.add(start)
+                start, piece = path.pop()
+                piece, before = self._shorter[piece], path[-1][1] if path else -1
+            else:
+                path.append((start, piece))
+                start, before, piece = end, piece, None
+        return self._pieces(word, path)
 
     def _cheapest_path(self, word: str) -> list[int]:
         """The path of least summed weight through the lattice of a unigram model."""
@@ -125,26 +145,33 @@ class PieceTransducer:
         cost = [0.0] + [float("inf")] * size
         last, came = [None] * (size + 1), [0] * (size + 1)
         for start in range(size):
-            for end in range(start + 1, min(size, start + self._longest) + 1):
+            for end in range(start + 1, size + 1):
                 text = word[start:end]
-                piece = self._ids.get(text, -1)
-                if piece == -1 and end > start + 1:
-                    continue
-                through = cost[start] - (self._floor if piece == -1 else self._scores[text])
-                if through < cost[end]:
-                    cost[end], last[end], came[end] = through, piece, start
-        return self._trace(word, last, came)
-
-    def _trace(self, word: str, last: list[int | None], came: list[int]) -> list[int]:
-        path, end = [], len(word)
+                piece = self._arcs.get(text)
+                if piece is None and end > start + 1:
+                    break
+                known = piece is not None and piece >= 0
+                if known or end == start + 1:
+                    through = cost[start] - (self._scores[text] if known else self._floor)
+                    if through < cost[end]:
+                        cost[end], last[end], came[end] = through, piece if known else -1, start
+                if piece is None:
+                    break
+        path, end = [], size
         while end:
-            start = came[end]
-            if last[end] == -1:
-                path.extend(self._bytes[b] for b in reversed(word[start:end].encode("utf-8", "replace")))
+            path.append((came[end], last[end]))
+            end = came[end]
+        return self._pieces(word, path[::-1])
+
+    def _pieces(self, word: str, path: list[tuple[int, int]]) -> list[int]:
+        """The piece ids of a path; characters without a piece give those of their bytes."""
+        ids = []
+        for start, piece in path:
+            if piece >= 0:
+                ids.append(piece)
             else:
-                path.append(last[end])
-            end = start
-        return path[::-1]
+                ids.extend(self._bytes[b] for b in word[start].encode("utf-8", "replace"))
+        return ids
 
     def _word(self, word: str) -> bytes:
         path = self._merge_path(word) if self._merges else self._cheapest_path(word)
@@ -156,14 +183,13 @@ class PieceTransducer:
             return b""
         words = _WORDS.findall(self._prefix + text.replace(SPACE, " "))
         known = self._known
-        for word in set(words).difference(known):
-            if len(word) > CACHED_LENGTH:
-                return b"".join(known[w] if w in known else self._word(w) for w in words)
-            if len(known) >= CACHED_WORDS:
-                known.clear()
-                return b"".join(map(self._word, words))
-            known[word] = self._word(word)
-        return b"".join(map(known.__getitem__, words))
+        new = set(words).difference(known)
+        if len(known) + len(new) > CACHED_WORDS:
+            known.clear()
+            new = set(words)
+        paths = {word: self._word(word) for word in new}
+        known.update((word, path) for word, path in paths.items() if len(word) <= CACHED_LENGTH)
+        return b"".join([known[word] if word in known else paths[word] for word in words])
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids; marked spaces come back as spaces."""
