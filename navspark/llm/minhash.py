@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from navspark.llm.narrow import possible_matches
 from navspark.llm.scratch import Scratch
 from navspark.llm.words import blocks, distinct, find_words, mix, prefix_hash, shingles, span_hash
 from navspark.operators.components import connected_components
@@ -243,8 +244,8 @@ def near_duplicates(
     ``component_id`` is the smallest doc_id reachable over links, and ``kept``
     marks the one document of each group that carries it.
 
-    With the default bands, a pair right at the threshold shares no bucket once
-    in 80,000 times; more similar pairs are missed far more rarely still.
+    With the default bands, a pair right at the threshold shares no bucket about once
+    in 13,000 times; more similar pairs are missed far more rarely still.
 
     NULL and wordless texts have no shingles and are linked with nothing.  Rows
     that repeat a doc_id share one component.  Rows with a NULL doc_id can't be
@@ -279,8 +280,9 @@ def near_duplicates(
             .withColumn("component", F.col("doc_id")),
             "buckets",
         )
+        compared = buckets.select("doc_id").distinct()
         sets = scratch.store(
-            docs.join(buckets.select("doc_id").distinct(), "doc_id").mapInArrow(
+            possible_matches(docs, compared, "doc_id").join(compared, "doc_id").mapInArrow(
                 _full_sets(shingle_words), "doc_id bigint, shingles array<bigint>"
             ),
             "sets",
