@@ -14,32 +14,37 @@ from pyspark.sql import functions as F
 BITS = 1 << 24
 
 
-def _marked(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
-    """``rows`` with ``_possible``: whether column ``on`` may occur in ``keys``."""
-    place = F.pmod(F.xxhash64(on), F.lit(BITS))
+def _marked(rows: DataFrame, keys: DataFrame, on: str) -> tuple[DataFrame, str]:
+    """``rows`` with a further column, and its name: whether column ``on`` may occur in ``keys``."""
+    # Longer names than those of all columns can't clash with them.
+    mark = "_" * max(map(len, rows.columns))
+    place, word, bits, possible = (f"{mark}{name}" for name in ("place", "word", "bits", "possible"))
+    slot = F.pmod(F.xxhash64(on), F.lit(BITS))
     table = (
-        keys.select(place.alias("_place"))
-        .groupBy(F.expr("_place div 64").alias("_word"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, int(_place % 64))")).alias("_bits"))
+        keys.select(slot.alias(place))
+        .groupBy(F.expr(f"{place} div 64").alias(word))
+        .agg(F.bit_or(F.expr(f"shiftleft(1L, int({place} % 64))")).alias(bits))
     )
-    return (
-        rows.withColumn("_place", place)
-        .withColumn("_word", F.expr("_place div 64"))
-        .join(F.broadcast(table), "_word", "left")
-        .withColumn("_possible", F.expr("coalesce(getbit(_bits, int(_place % 64)) = 1, false)"))
-        .drop("_place", "_word", "_bits")
+    marked = (
+        rows.withColumn(place, slot)
+        .withColumn(word, F.expr(f"{place} div 64"))
+        .join(F.broadcast(table), word, "left")
+        .withColumn(possible, F.expr(f"coalesce(getbit({bits}, int({place} % 64)) = 1, false)"))
+        .drop(place, word, bits)
     )
+    return marked, possible
 
 
 def possible_matches(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
     """The rows of ``rows`` whose integer column ``on`` may occur in ``keys``."""
-    return _marked(rows, keys, on).where("_possible").drop("_possible")
+    marked, possible = _marked(rows, keys, on)
+    return marked.where(possible).drop(possible)
 
 
 def split_matches(rows: DataFrame, keys: DataFrame, on: str) -> tuple[DataFrame, DataFrame]:
     """``rows`` in two parts: those that may have a match in ``keys``, and the others."""
-    marked = _marked(rows, keys, on)
-    return marked.where("_possible").drop("_possible"), marked.where("NOT _possible").drop("_possible")
+    marked, possible = _marked(rows, keys, on)
+    return marked.where(possible).drop(possible), marked.where(f"NOT {possible}").drop(possible)
 
 
 def without(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
