@@ -13,6 +13,7 @@ import pytest
 from corpus_pipeline import encode_texts, keep_one_of_near_duplicates
 from navspark.llm.benchmark_leaks import find_leaks
 from navspark.llm.minhash import near_duplicates
+from navspark.llm.narrow import without
 from navspark.llm.passages import align, chain, remove_passages, shared_passages
 from navspark.llm.pieces import PieceTransducer, encode_pieces
 from navspark.llm.substrings import remove_repeats
@@ -209,3 +210,19 @@ def test_token_index_follows_doc_order(spark):
         want.append((doc_id, at, size))
         at += size
     assert sorted((r.doc_id, r.start, r.n_tokens) for r in token_index(docs, path, 2).collect()) == want
+
+
+def test_first_filter_takes_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(i, "a", i, i, i) for i in range(4)], "doc_id long, _bits string, _word long, place long, possible long")
+    left = without(docs, docs.where("doc_id = 2"), "doc_id")
+    assert left.columns == docs.columns
+    assert sorted(map(tuple, left.collect())) == [(i, "a", i, i, i) for i in (0, 1, 3)]
+
+
+def test_short_seeds_that_stand_alone_give_no_passage(spark):
+    pick = random.Random(31)
+    common = _words(pick, 12)
+    texts = [" ".join([*_words(pick, 90), *common, *_words(pick, 90)]) for _ in range(6)]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA)
+    assert shared_passages(docs).count() == 0
+    assert shared_passages(docs.limit(0)).count() == 0
