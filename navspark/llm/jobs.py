@@ -101,6 +101,7 @@ def remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
         removed.alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
         "kept_sha256",
+        "text",
     )
 
 

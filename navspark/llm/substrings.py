@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from navspark.llm.narrow import possible_matches
+from navspark.llm.narrow import possible_matches, split_matches
 from navspark.llm.scratch import Scratch
 from navspark.llm.words import blocks, mix, prefix_hash, sliding_minimum, span_hash
 
@@ -220,7 +220,8 @@ def _merge_spans(length: int):
                         spans.append([first, end])
                 edges = [0, *(x for span in spans for x in span), len(data)]
                 kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
-                rows.append({"doc_id": doc_id, "row_key": row_key, "spans": spans, "kept": kept})
+                left = kept.decode("utf-8", "replace")
+                rows.append({"doc_id": doc_id, "row_key": row_key, "spans": spans, "kept": kept, "left": left})
             yield pa.RecordBatch.from_pylist(rows, pa.schema(KEPT_FIELDS))
 
     return run
@@ -231,8 +232,9 @@ KEPT_FIELDS = [
     ("row_key", pa.int64()),
     ("spans", pa.list_(pa.list_(pa.int64()))),
     ("kept", pa.binary()),
+    ("left", pa.string()),
 ]
-KEPT_SCHEMA = "doc_id bigint, row_key bigint, spans array<array<bigint>>, kept binary"
+KEPT_SCHEMA = "doc_id bigint, row_key bigint, spans array<array<bigint>>, kept binary, left string"
 
 
 def repeated_starts(texts: DataFrame, scratch: Scratch, length: int = LENGTH) -> DataFrame:
@@ -326,8 +328,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     same text or another, in the corpus as it was given.
 
     Returns one row per row of ``docs``: doc_id, n_bytes, ``spans`` (removed byte
-    ranges, as pairs of begin and end) and ``kept_sha256`` of the bytes that are
-    left.  NULL texts are empty.  A row that repeats another is a copy of it, also
+    ranges, as pairs of begin and end), ``kept_sha256`` of the bytes that are left, and
+    ``text``, these bytes as text; what is left of a character cut apart is U+FFFD there.  NULL texts are empty.  A row that repeats another is a copy of it, also
     where doc_id is NULL.
     """
     with Scratch(docs.sparkSession, "repeats") as scratch:
@@ -341,16 +343,21 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             .dropDuplicates(["doc_id", "row_key"])
             .select("doc_id", "row_key", "text", "starts")
             .mapInArrow(_merge_spans(length), KEPT_SCHEMA)
-            .select(F.col("doc_id").alias("_doc"), "row_key", "spans", F.sha2("kept", 256).alias("new_sha256")),
+            .select(F.col("doc_id").alias("_doc"), F.col("row_key").alias("_key"), "spans", F.sha2("kept", 256).alias("new_sha256"), "left"),
             "changed",
         )
-        sizes = texts.select("doc_id", "row_key", F.octet_length("text").cast("bigint").alias("n_bytes"), F.sha2("text", 256).alias("sha256"))
-        result = sizes.join(
-            changed, (sizes["row_key"] == changed["row_key"]) & sizes["doc_id"].eqNullSafe(changed["_doc"]), "left"
-        ).select(
-            "doc_id",
-            "n_bytes",
-            F.coalesce("spans", F.array().cast("array<array<bigint>>")).alias("spans"),
-            F.coalesce("new_sha256", "sha256").alias("kept_sha256"),
+        possible, others = split_matches(texts, changed.select(F.col("_key").alias("row_key")), "row_key")
+        size = F.octet_length("text").cast("bigint").alias("n_bytes")
+        whole = F.sha2("text", 256)
+        joined = possible.join(
+            changed, (F.col("row_key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_doc")), "left"
         )
+        none = F.array().cast("array<array<bigint>>")
+        result = joined.select(
+            "doc_id",
+            size,
+            F.coalesce("spans", none).alias("spans"),
+            F.coalesce("new_sha256", whole).alias("kept_sha256"),
+            F.coalesce("left", "text").alias("text"),
+        ).unionAll(others.select("doc_id", size, none.alias("spans"), whole.alias("kept_sha256"), "text"))
         return scratch.keep(result)

@@ -84,8 +84,9 @@ def test_repeated_strings_match_brute_force(spark):
         kept = bytes(b for at, b in enumerate(d) if at not in gone)
         want.append((i, len(d), len(gone), hashlib.sha256(kept).hexdigest()))
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA)
-    got = [(r.doc_id, r.n_bytes, sum(b - a for a, b in r.spans), r.kept_sha256) for r in remove_repeats(docs).collect()]
-    assert sorted(got) == want
+    rows = remove_repeats(docs).collect()
+    assert sorted((r.doc_id, r.n_bytes, sum(b - a for a, b in r.spans), r.kept_sha256) for r in rows) == want
+    assert all(hashlib.sha256(r.text.encode()).hexdigest() == r.kept_sha256 for r in rows)
 
 
 def test_shared_passages_are_found_and_cut(spark):
