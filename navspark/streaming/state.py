@@ -77,5 +77,5 @@ def fund_fact_from_state(state: DataFrame) -> DataFrame:
 def valuation_fact_from_state(state: DataFrame, known_funds: DataFrame) -> DataFrame:
     """The valuation fact from valuation state, for funds known so far
     (``known_funds``: a frame with ``fund_name``)."""
-    rows = star.join_funds(state, known_funds.select("fund_name").distinct())
-    return star.latest_valuations(rows.select(*VALUATION_STATE_COLUMNS))
+    rows = star.join_funds(state, known_funds.select("fund_name").distinct(), keep_slot=True)
+    return star.latest_valuations(rows.select(*VALUATION_STATE_COLUMNS, star.SLOT))

@@ -47,3 +47,20 @@ def test_scans_are_pruned_and_filtered(pipe):
     assert scan
     assert "fund_size" not in " ".join(scan)  # fund NAV never reads the size column
     assert "IsNotNull(transaction_date)" in plan
+
+
+@pytest.fixture
+def large_table_plans(spark):
+    """Plans as for tables too large to broadcast."""
+    wanted = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in wanted}
+    for name, value in wanted.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def test_carried_valuations_read_the_company_extract_once(spark, large_table_plans):
+    plan = _plan(MARTS["valuation_asof"](FundPipeline(spark, data_dir("sf0.001"))))
+    assert len(re.findall(r"FileScan parquet \[[^\]]*company_id", plan)) == 1
