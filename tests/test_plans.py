@@ -64,3 +64,8 @@ def large_table_plans(spark):
 def test_carried_valuations_read_the_company_extract_once(spark, large_table_plans):
     plan = _plan(MARTS["valuation_asof"](FundPipeline(spark, data_dir("sf0.001"))))
     assert len(re.findall(r"FileScan parquet \[[^\]]*company_id", plan)) == 1
+
+
+def test_valuations_of_one_name_are_merged_without_a_shuffle_of_their_own(spark, large_table_plans):
+    plan = _plan(FundPipeline(spark, data_dir("sf0.001")).company_nav_by_ownership)
+    assert not re.search(r"Exchange hashpartitioning\([^)]*company_name", plan)
