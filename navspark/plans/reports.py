@@ -99,7 +99,12 @@ def stale_company_valuations(
 
 def compare_nav_methods(ownership: DataFrame, allocation: DataFrame) -> DataFrame:
     """Company NAV under both methods side by side, matched on fund, company
-    name and date; repeated rows on either side multiply."""
+    name and date; repeated rows on either side multiply.
+
+    Allocation has rows only on the dates of valuations.  When ``ownership`` tells its
+    ``valuation_date``, rows carried from earlier dates, by far the most, go before the join."""
+    if "valuation_date" in ownership.columns:
+        ownership = ownership.where(F.col("valuation_date") == F.col("nav_date"))
     own = ownership.select("fund_name", "company_name", "nav_date", F.col("company_nav").alias("nav_ownership"))
     alloc = allocation.select("fund_name", "company_name", "nav_date", F.col("company_nav").alias("nav_allocation"))
     diff = money(F.col("nav_allocation") - F.col("nav_ownership"))

@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from navspark import jobs
 from navspark.plans import nav, reports
 from navspark.plans.pipeline import FundPipeline
 from tests.conftest import data_dir
@@ -69,3 +70,22 @@ def test_carried_valuations_read_the_company_extract_once(spark, large_table_pla
 def test_valuations_of_one_name_are_merged_without_a_shuffle_of_their_own(spark, large_table_plans):
     plan = _plan(FundPipeline(spark, data_dir("sf0.001")).company_nav_by_ownership)
     assert not re.search(r"Exchange hashpartitioning\([^)]*company_name", plan)
+
+
+def test_comparison_joins_only_valuations_of_the_day(spark):
+    plan = _plan(jobs.compare_nav_methods(spark, data_dir("sf0.001")))
+    assert re.search(r"valuation_date#\d+ = nav_date#\d+|_day#\d+\.date = valuation_date#\d+|valuation_date#\d+ = _day#\d+\.date", plan)
+
+
+def test_comparison_is_the_same_whether_or_not_valuation_dates_are_told(spark, pipe):
+    parts = pipe.fct_fund_event, pipe.fct_company_valuation, pipe.dim_fund
+    dated = nav.company_nav_by_ownership(*parts, keep_valuation_date=True)
+    found, whole = (reports.compare_nav_methods(o, pipe.company_nav_by_allocation) for o in (dated, dated.drop("valuation_date")))
+    assert whole.count() > 0
+    assert found.exceptAll(whole).isEmpty() and whole.exceptAll(found).isEmpty()
+
+
+def test_stored_layers_are_parquet(spark):
+    layers = FundPipeline(spark, data_dir("sf0.001"), materialize=True)
+    assert all(file.endswith(".parquet") for file in layers.stg_company.inputFiles())
+    assert "FileScan parquet" in _plan(layers.fct_company_valuation)
