@@ -89,3 +89,11 @@ def test_stored_layers_are_parquet(spark):
     layers = FundPipeline(spark, data_dir("sf0.001"), materialize=True)
     assert all(file.endswith(".parquet") for file in layers.stg_company.inputFiles())
     assert "FileScan parquet" in _plan(layers.fct_company_valuation)
+
+
+def test_export_computes_each_layer_once(spark, tmp_path, monkeypatch):
+    kept = []
+    keep = FundPipeline._keep
+    monkeypatch.setattr(FundPipeline, "_keep", lambda self, df: (kept.append(self.materialize), keep(self, df))[1])
+    jobs.export_marts_csv(spark, data_dir("sf0.001"), str(tmp_path))
+    assert kept and all(kept)
