@@ -8,7 +8,7 @@ import re
 import pytest
 
 from navspark import jobs
-from navspark.plans import nav, reports
+from navspark.plans import nav, reports, star
 from navspark.plans.pipeline import FundPipeline
 from tests.conftest import data_dir
 
@@ -97,3 +97,13 @@ def test_export_computes_each_layer_once(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(FundPipeline, "_keep", lambda self, df: (kept.append(self.materialize), keep(self, df))[1])
     jobs.export_marts_csv(spark, data_dir("sf0.001"), str(tmp_path))
     assert kept and all(kept)
+
+
+def test_funds_repeated_for_a_join_are_never_broadcast(spark, tmp_path):
+    parts = FundPipeline(spark, data_dir("sf0.001"))
+    parts.dim_fund.write.parquet(str(tmp_path / "dim_fund"))
+    dim_fund = spark.read.parquet(str(tmp_path / "dim_fund"))
+    rows = star.valuation_candidates(parts.stg_company, dim_fund)
+    rows.collect()
+    assert "SortMergeJoin [fund_name" in _plan(rows)
+    assert not re.search(r"BroadcastHashJoin \[fund_name", _plan(rows))
