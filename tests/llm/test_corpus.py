@@ -151,6 +151,18 @@ def test_passages_are_found_when_earlier_documents_hold_parts_of_them(spark):
     assert {(i + 3, i + 2, 70) for i in range(0, len(texts), 4)} <= found
 
 
+def test_changed_passages_are_found_when_earlier_documents_hold_all_their_short_runs(spark):
+    pick, texts = random.Random(5), []
+    for _ in range(8):
+        passage = _words(pick, 60)
+        changed = [f"{w}-changed" if at in (14, 29, 44) else w for at, w in enumerate(passage)]
+        for inner in (passage[:23], passage[20:43], passage[40:], passage, changed):
+            texts.append(" ".join([*_words(pick, 40), *inner, *_words(pick, 40)]))
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA)
+    found = {(r.doc_id, r.source_doc_id) for r in shared_passages(docs).collect()}
+    assert found == {(i + 4, i + 3) for i in range(0, len(texts), 5)}
+
+
 def test_chains_go_forward_and_alignment_counts_common_words():
     x0, y0 = np.array([0, 20, 35, 45]), np.array([0, 20, 5, 45])
     assert chain(x0, x0 + 10, y0, y0 + 10) == [[0, 1, 3], [2]]
