@@ -4,6 +4,9 @@ A fund's events lie in the state by calendar month, each month with its closing
 valuation and the flows since.  A new event rewrites its month.  Later months are read only as long
 as the closing balance before them has changed, which ends at the next valuation.  So the work for a
 file follows its own events, not the length of the history.
+
+This suits a few funds with very long ledgers.  Each event takes several calls between Python and
+Spark, so ``streams.stream_fund_nav``, for many funds, keeps whole ledgers in an aggregation instead.
 """
 
 from __future__ import annotations

@@ -15,11 +15,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from navspark.plans import quality, staging
+from navspark.plans import nav, quality, staging
 from navspark.sources.schemas import RAW_COMPANY_SCHEMA, RAW_FUND_SCHEMA
 from navspark.sources.sinks import join_path
 from navspark.streaming import state
-from navspark.streaming.keyed_nav import REVISION_SCHEMA, FundNavState
+from navspark.streaming.keyed_nav import REVISION_SCHEMA
 
 
 def _file_stream(spark: SparkSession, landing: str, schema) -> DataFrame:
@@ -87,6 +87,19 @@ def _keyed_state(spark: SparkSession, partitions: int) -> Iterator[None]:
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+def _fund_ledgers(stg_fund: DataFrame) -> DataFrame:
+    """The dated events of each fund, as one row with the array ``_events``."""
+    event = F.struct(*(c for c in state.FUND_STATE_COLUMNS if c != "fund_name"))
+    return stg_fund.where(F.col("transaction_date").isNotNull()).groupBy("fund_name").agg(F.collect_set(event).alias("_events"))
+
+
+def _navs_of_ledgers(ledgers: DataFrame) -> DataFrame:
+    """A revision of the NAV on every date of the funds in ``ledgers``."""
+    # All that follows is by fund, so this shuffle is the only one.
+    events = ledgers.repartition("fund_name").select("fund_name", F.inline("_events"))
+    return nav.fund_nav_by_date(state.fund_fact_from_state(events))
+
+
 def stream_fund_nav(
     spark: SparkSession,
     fund_landing: str,
@@ -96,25 +109,19 @@ def stream_fund_nav(
 ) -> DataFrame:
     """Keep the fund NAV mart current from a stream of fund extract files.
 
-    The stream keeps each fund's events as state (``keyed_nav``).  Each batch adds the
-    NAVs that its events change as a revision of the mart, so a late restatement revises
-    every date it affects.  The newest revision of a fund and date counts."""
+    The stream keeps each fund's events as state.  Each batch adds the NAVs of the funds
+    that it has events of as a revision of the mart, so a late restatement revises every
+    date it affects.  The newest revision of a fund and date counts."""
     root = root.rstrip("/")
     mart_path = join_path(root, "fund_nav_revisions")
     lookup = staging.join_ready_lookup(aliases)
     events = staging.stage_funds(_file_stream(spark, fund_landing, RAW_FUND_SCHEMA), None, lookup=lookup)
-    revisions = (
-        events.where(F.col("transaction_date").isNotNull())
-        .select(*state.FUND_STATE_COLUMNS)
-        .groupBy("fund_name")
-        .transformWithState(FundNavState(), REVISION_SCHEMA, "Update", "None")
-    )
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        state.add_part(batch, mart_path, str(epoch_id))
+        state.add_part(_navs_of_ledgers(batch), mart_path, str(epoch_id))
 
     with _keyed_state(spark, state_partitions):
-        _run(revisions.writeStream.outputMode("update").foreachBatch(publish), join_path(root, "_checkpoint"))
+        _run(_fund_ledgers(events).writeStream.outputMode("update").foreachBatch(publish), join_path(root, "_checkpoint"))
     stored = state.read_parts(spark, mart_path, REVISION_SCHEMA)
     newest = F.max_by(F.struct("nav", "counts"), F.col("part").cast("bigint"))
     return (

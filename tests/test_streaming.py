@@ -66,6 +66,13 @@ def test_fund_nav_stream_revises_past_dates(spark, pipe, tmp_path):
     assert rows_of(final.collect()) == rows_of(pipe.fund_nav.collect())
 
 
+def test_fund_nav_stream_runs_without_python(pipe):
+    """Its state takes no calls to Python, of which each fund would need several a file."""
+    revisions = streams._navs_of_ledgers(streams._fund_ledgers(pipe.stg_fund))
+    assert "Python" not in revisions._jdf.queryExecution().toString()
+    assert rows_of(revisions.where("counts").drop("counts").collect()) == rows_of(pipe.fund_nav.collect())
+
+
 def test_quality_stream_counts_match_batch(spark, pipe, tmp_path):
     fund_landing, company_landing = str(tmp_path / "lf"), str(tmp_path / "lc")
     root = str(tmp_path / "store")
