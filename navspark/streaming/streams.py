@@ -23,11 +23,9 @@ from navspark.streaming.keyed_nav import REVISION_SCHEMA
 
 
 def _file_stream(spark: SparkSession, landing: str, schema) -> DataFrame:
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", 1)
-        .parquet(landing)
-    )
+    """One file a batch.  One task reads a file, however large, so its rows are dealt to all others."""
+    files = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
+    return files.repartition(spark.sparkContext.defaultParallelism)
 
 
 def _run(stream_writer, checkpoint: str) -> None:

@@ -73,6 +73,15 @@ def test_fund_nav_stream_runs_without_python(pipe):
     assert rows_of(revisions.where("counts").drop("counts").collect()) == rows_of(pipe.fund_nav.collect())
 
 
+def test_large_extract_files_are_dealt_to_all_tasks(spark, pipe, tmp_path):
+    landing, parts = str(tmp_path / "landing"), []
+    pipe.raw_fund.coalesce(1).write.parquet(landing)
+    stream = streams._file_stream(spark, landing, pipe.raw_fund.schema)
+    writer = stream.writeStream.foreachBatch(lambda batch, _: parts.append(batch.rdd.getNumPartitions()))
+    streams._run(writer, str(tmp_path / "checkpoint"))
+    assert parts == [spark.sparkContext.defaultParallelism]
+
+
 def test_quality_stream_counts_match_batch(spark, pipe, tmp_path):
     fund_landing, company_landing = str(tmp_path / "lf"), str(tmp_path / "lc")
     root = str(tmp_path / "store")
