@@ -134,6 +134,7 @@ def stream_quality_monitor(
     aliases: DataFrame,
     root: str,
     today=None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> DataFrame:
     """Rule-failure counts per (source, extract file, rule) over streams of
     both extracts.  Counting is a streaming aggregation whose running totals
@@ -167,8 +168,8 @@ def stream_quality_monitor(
     def publish(batch: DataFrame, epoch_id: int) -> None:
         state.add_part(batch, report_path, str(epoch_id))
 
-    writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
-    _run(writer, join_path(root, "_checkpoint"))
+    with _keyed_state(spark, state_partitions):
+        _run(counts.writeStream.outputMode("complete").foreachBatch(publish), join_path(root, "_checkpoint"))
     reports = state.read_parts(
         spark, report_path, "source string, extract_file string, rule string, failures bigint"
     ).withColumn("part", F.col("part").cast("bigint"))
