@@ -10,12 +10,13 @@ facts equal the full rebuild over the logged files.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navspark.plans import staging
-from navspark.sources.sinks import join_path
+from navspark.sources.sinks import join_path, work_dir
 from navspark.streaming import state
 
 FUND_SOURCE = "fund_transactions"
@@ -74,6 +75,21 @@ def pending_files(store: IncrementalStore, raw_fund: DataFrame, raw_company: Dat
     return [(r["extracted_at"], r["extract_file"], r["source"], r["rows"]) for r in ordered]
 
 
+#: Tasks that share a file's rows.
+FILE_SLOTS = 8
+
+
+def split_by_file(raw: DataFrame, source: str, files: list[str]) -> DataFrame:
+    """The rows of ``files``, stored in a folder for each with its part name as ``_part``,
+    so that loading a file reads its own rows only."""
+    folder = join_path(work_dir(raw.sparkSession), f"extracts-{uuid.uuid4().hex}")
+    part = F.sha1(F.concat(F.lit(f"{source}/"), "extract_file"))
+    slot = F.pmod(F.xxhash64(*raw.columns), F.lit(FILE_SLOTS))
+    rows = raw.where(F.col("extract_file").isin(files)).withColumn("_part", part)
+    rows.repartition("_part", slot).write.partitionBy("_part").parquet(folder)
+    return raw.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def load_file(store: IncrementalStore, source: str, extract_file: str, rows: DataFrame, lookup: DataFrame) -> None:
     """Store the raw rows of one extract file as a part of the state."""
     part = part_name(source, extract_file)
@@ -89,8 +105,13 @@ def incremental_load(raw_fund: DataFrame, raw_company: DataFrame, aliases: DataF
     """Load every extract file not yet in the load log, oldest first, one at a time."""
     store = IncrementalStore(raw_fund.sparkSession, root)
     lookup = staging.join_ready_lookup(aliases)
-    raw = {FUND_SOURCE: raw_fund, COMPANY_SOURCE: raw_company}
-    for extracted_at, extract_file, source, rows in pending_files(store, raw_fund, raw_company):
-        load_file(store, source, extract_file, raw[source].where(F.col("extract_file") == extract_file), lookup)
+    pending = pending_files(store, raw_fund, raw_company)
+    raw = {
+        source: split_by_file(extract, source, [p[1] for p in pending if p[2] == source and p[1] is not None])
+        for source, extract in ((FUND_SOURCE, raw_fund), (COMPANY_SOURCE, raw_company))
+    }
+    for extracted_at, extract_file, source, rows in pending:
+        own = raw[source].where(F.col("_part") == part_name(source, extract_file)).drop("_part")
+        load_file(store, source, extract_file, own, lookup)
         store.record(source, extract_file, extracted_at, rows)
     return store

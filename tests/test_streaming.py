@@ -117,6 +117,15 @@ def test_incremental_load_resumes_and_reruns_idempotently(spark, pipe, tmp_path)
     assert rows_of(again.fund_fact().collect()) == rows_of(pipe.fct_fund_event.collect())
 
 
+def test_incremental_load_reads_each_extract_alone(spark, pipe):
+    name = pipe.raw_company.agg(F.min("extract_file")).first()[0]
+    files = [name, "extract_2024.csv"]
+    stored = incremental.split_by_file(pipe.raw_company, incremental.COMPANY_SOURCE, files)
+    one = stored.where(F.col("_part") == incremental.part_name(incremental.COMPANY_SOURCE, name)).drop("_part")
+    assert rows_of(one.collect()) == rows_of(pipe.raw_company.where(F.col("extract_file") == name).collect())
+    assert "PartitionFilters: [isnotnull(_part" in one._jdf.queryExecution().toString()
+
+
 class _Kept:
     """A state variable of the stream, kept in memory; counts how often a month is read."""
 
