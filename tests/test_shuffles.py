@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from navspark.operators.sizing import sorted_for_shuffle
+from navspark.operators.asof import carry_forward
+from navspark.operators.sizing import SLOT, large_groups, sorted_for_shuffle
 from navspark.plans import star
 
 
@@ -26,3 +27,30 @@ def test_company_rows_are_sorted_before_they_meet_their_funds(spark):
     joined = star.join_funds(rows, funds)
     assert "Sort [fund_name" in _plan(joined)
     assert [r.company_id for r in joined.collect()] == [1]
+
+
+def test_only_large_funds_are_dealt_to_slots(spark):
+    schema = "fund_name string, company_id bigint, company_name string, transaction_date date"
+    rows = [("Alder", i, f"Company {i}", None) for i in range(40)] + [("Elm", i, f"Company {i}", None) for i in range(20)]
+    rows = spark.createDataFrame(rows, schema)
+    assert large_groups(rows, F.col("fund_name")) == ["Alder", "Elm"]
+    funds = spark.createDataFrame([("Alder",), ("Elm",)], "fund_name string")
+    dealt = star.join_funds(rows, funds, keep_slot=True, large_funds=["Alder"])
+    slots = {r.fund_name: r for r in dealt.groupBy("fund_name").agg(F.count_distinct(SLOT).alias("n"), F.count(SLOT).alias("rows")).collect()}
+    assert (slots["Alder"].n > 5, slots["Alder"].rows) == (True, 40)
+    assert (slots["Elm"].n, slots["Elm"].rows) == (1, 20)
+
+
+def test_dealt_valuations_are_carried_forward_without_another_shuffle(spark):
+    schema = "fund_name string, company_id bigint, company_name string, transaction_date int"
+    rows = spark.createDataFrame([("Alder", 1, "Birch", 1), ("Alder", 2, "Oak", 2), ("Elm", 2, "Oak", 2)], schema)
+    funds = spark.createDataFrame([("Alder",), ("Elm",)], "fund_name string")
+    calendar = spark.createDataFrame([(f, d) for f in ("Alder", "Elm") for d in (1, 2, 3)], "fund_name string, date int")
+    dealt = star.join_funds(rows, funds, keep_slot=True, large_funds=["Alder"])
+    how = (["fund_name"], ["company_id"], "date", "transaction_date", "asof")
+    carried = carry_forward(calendar, dealt, *how, large=["Alder"])
+    assert "REPARTITION" not in carried._jdf.queryExecution().executedPlan().toString()
+    got = sorted((r.fund_name, r.company_id, r.asof) for r in carried.collect())
+    assert got == [("Alder", 1, 1), ("Alder", 1, 2), ("Alder", 1, 3), ("Alder", 2, 2), ("Alder", 2, 3), ("Elm", 2, 2), ("Elm", 2, 3)]
+    plain = carry_forward(calendar, dealt.drop(SLOT), *how)
+    assert sorted((r.fund_name, r.company_id, r.asof) for r in plain.collect()) == got
