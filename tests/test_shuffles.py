@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+from decimal import Decimal
+
 from pyspark.sql import functions as F
 
 from navspark.operators.asof import carry_forward
 from navspark.operators.sizing import SLOT, large_groups, sorted_for_shuffle
-from navspark.plans import star
+from navspark.plans import nav, star
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().sparkPlan().toString()
 
 
+def _physical(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_sort_before_a_join_stays(spark):
     rows = spark.range(6).select((F.col("id") % 3).alias("id"), F.col("id").alias("n"))
     joined = sorted_for_shuffle(rows, "id").join(spark.range(2).hint("merge"), "id")
@@ -49,8 +57,35 @@ def test_dealt_valuations_are_carried_forward_without_another_shuffle(spark):
     dealt = star.join_funds(rows, funds, keep_slot=True, large_funds=["Alder"])
     how = (["fund_name"], ["company_id"], "date", "transaction_date", "asof")
     carried = carry_forward(calendar, dealt, *how, large=["Alder"])
-    assert "REPARTITION" not in carried._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION" not in _physical(carried)
     got = sorted((r.fund_name, r.company_id, r.asof) for r in carried.collect())
     assert got == [("Alder", 1, 1), ("Alder", 1, 2), ("Alder", 1, 3), ("Alder", 2, 2), ("Alder", 2, 3), ("Elm", 2, 2), ("Elm", 2, 3)]
     plain = carry_forward(calendar, dealt.drop(SLOT), *how)
     assert sorted((r.fund_name, r.company_id, r.asof) for r in plain.collect()) == got
+
+
+def _dealt_facts(spark):
+    """Valuation candidates and the fact, both with their slots, of one large and one small fund."""
+    schema = "fund_name string, company_id bigint, company_name string, transaction_type string, transaction_date date, transaction_index int, transaction_amount decimal(28,9)"
+    days = [dt.date(2021, month, 1) for month in range(1, 7)]
+    rows = [
+        (fund, company, f"Company {company}", "Valuation", day, version, Decimal(100 + company * i * version))
+        for fund, n in (("Alder", 9), ("Elm", 2))
+        for company in range(n)
+        for i, day in enumerate(days)
+        for version in (1, 2)
+    ]
+    staged, funds = spark.createDataFrame(rows, schema), spark.createDataFrame([("Alder",), ("Elm",)], "fund_name string")
+    how = {"keep_slot": True, "large_funds": ["Alder"]}
+    return star.valuation_candidates(staged, funds, **how), star.fct_company_valuation(staged, funds, **how)
+
+
+def test_allocation_leaves_dealt_valuations_in_place(spark):
+    _, fact = _dealt_facts(spark)
+    navs = fact.where("valuation_date > '2021-02-01'").groupBy("fund_name", F.col("valuation_date").alias("date")).agg(F.lit(5000).cast("decimal(28,9)").alias("nav"))
+    dealt = nav.company_nav_by_allocation(navs, fact, ["Alder"])
+    plain = nav.company_nav_by_allocation(navs, fact.drop(SLOT))
+    assert dealt.columns == plain.columns
+    assert sorted(dealt.collect()) == sorted(plain.collect())
+    assert dealt.count() == 4 * 11
+    assert "hashpartitioning(fund_name, nav_date" not in re.sub(r"#\d+", "", _physical(dealt))
