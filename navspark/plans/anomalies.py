@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from navspark.operators.sizing import SLOT
+
 Z_THRESHOLD = 3.5
 MAD_TO_SIGMA = 1.4826
 
@@ -20,8 +22,10 @@ def valuation_anomalies(
     fct_company_valuation: DataFrame, candidates: DataFrame, z_threshold: float = Z_THRESHOLD
 ) -> DataFrame:
     """Score every dated valuation; ``candidates`` are the staged rows that
-    competed for the fact (to count restated amounts)."""
-    member = ["fund_name", "company_id"]
+    competed for the fact (to count restated amounts).  When both have the slot that
+    ``star.join_funds`` gave them, neither is shuffled again."""
+    dealt = [SLOT] if SLOT in fct_company_valuation.columns and SLOT in candidates.columns else []
+    member = ["fund_name", *dealt, "company_id"]
     vals = fct_company_valuation.where(F.col("valuation_date").isNotNull()).select(
         *member, "company_name", "valuation_date", "valuation_amount"
     )
@@ -34,12 +38,10 @@ def valuation_anomalies(
             (amount > 0) & (F.col("prev_amount") > 0), F.log(amount / F.col("prev_amount").cast("double"))
         ),
     )
-    center = scored.groupBy(*member).agg(F.percentile_approx("log_change", 0.5, 10_000).alias("_median"))
-    spread = (
-        scored.join(center, member)
-        .groupBy(*member)
-        .agg(F.percentile_approx(F.abs(F.col("log_change") - F.col("_median")), 0.5, 10_000).alias("_mad"))
-    )
+    history = Window.partitionBy(*member)
+    scored = scored.withColumn("_median", F.percentile_approx("log_change", 0.5, 10_000).over(history))
+    deviation = F.abs(F.col("log_change") - F.col("_median"))
+    scored = scored.withColumn("_mad", F.percentile_approx(deviation, 0.5, 10_000).over(history))
     versions = (
         candidates.where(F.col("transaction_date").isNotNull())
         .groupBy(*member, F.col("transaction_date").alias("valuation_date"))
@@ -49,12 +51,7 @@ def valuation_anomalies(
         )
     )
     z = (F.col("log_change") - F.col("_median")) / (F.lit(MAD_TO_SIGMA) * F.col("_mad"))
-    out = (
-        scored.join(center, member, "left")
-        .join(spread, member, "left")
-        .join(versions, [*member, "valuation_date"], "left")
-        .withColumn("robust_z", F.when(F.col("_mad") > 0, z))
-    )
+    out = scored.join(versions, [*member, "valuation_date"], "left").withColumn("robust_z", F.when(F.col("_mad") > 0, z))
     flags = F.array_compact(
         F.array(
             F.when(F.abs(F.col("robust_z")) > z_threshold, F.lit("jump")),
@@ -64,7 +61,8 @@ def valuation_anomalies(
         )
     )
     return out.select(
-        *member,
+        "fund_name",
+        "company_id",
         "company_name",
         "valuation_date",
         "valuation_amount",

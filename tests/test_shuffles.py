@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from navspark.operators.asof import carry_forward
 from navspark.operators.sizing import SLOT, large_groups, sorted_for_shuffle
-from navspark.plans import nav, star
+from navspark.plans import anomalies, nav, star
 
 
 def _plan(df) -> str:
@@ -89,3 +89,13 @@ def test_allocation_leaves_dealt_valuations_in_place(spark):
     assert sorted(dealt.collect()) == sorted(plain.collect())
     assert dealt.count() == 4 * 11
     assert "hashpartitioning(fund_name, nav_date" not in re.sub(r"#\d+", "", _physical(dealt))
+
+
+def test_anomalies_score_dealt_valuations_without_shuffling_them_by_company(spark):
+    candidates, fact = _dealt_facts(spark)
+    dealt = anomalies.valuation_anomalies(fact, candidates)
+    plain = anomalies.valuation_anomalies(fact.drop(SLOT), candidates.drop(SLOT))
+    assert dealt.columns == plain.columns
+    assert sorted(map(str, dealt.collect())) == sorted(map(str, plain.collect()))
+    assert {(r.n_versions, r.n_amounts) for r in dealt.where("company_id > 0 AND valuation_date > '2021-01-01'").collect()} == {(2, 2)}
+    assert "hashpartitioning(fund_name, company_id," not in re.sub(r"#\d+L?", "", _physical(dealt))
