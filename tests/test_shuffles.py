@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from navspark.operators.asof import carry_forward
 from navspark.operators.sizing import SLOT, large_groups, sorted_for_shuffle
-from navspark.plans import anomalies, nav, star
+from navspark.plans import anomalies, monitoring, nav, star
 
 
 def _plan(df) -> str:
@@ -99,3 +99,14 @@ def test_anomalies_score_dealt_valuations_without_shuffling_them_by_company(spar
     assert sorted(map(str, dealt.collect())) == sorted(map(str, plain.collect()))
     assert {(r.n_versions, r.n_amounts) for r in dealt.where("company_id > 0 AND valuation_date > '2021-01-01'").collect()} == {(2, 2)}
     assert "hashpartitioning(fund_name, company_id," not in re.sub(r"#\d+L?", "", _physical(dealt))
+
+
+def test_duplicate_count_holds_no_extract_before_its_shuffle(spark):
+    schema = "fund_name string, transaction_amount double, extract_file string, extracted_at timestamp_ntz"
+    first, second = dt.datetime(2021, 1, 1), dt.datetime(2021, 2, 1)
+    rows = [("Alder", 0.0, "a.csv", first), ("Alder", -0.0, "a.csv", first), ("Alder", 0.0, "b.csv", second), (None, None, "b.csv", second)]
+    found = monitoring.duplicate_rows({"fund": spark.createDataFrame(rows, schema)})
+    exchanges = re.findall(r"Exchange hashpartitioning\((.*?)#", _physical(found))
+    assert sorted(exchanges) == ["extract_file", "fund_name"]
+    got = sorted((r.extract_file, r.rows, r.duplicate_rows, r.redelivered_rows) for r in found.collect())
+    assert got == [("a.csv", 2, 1, 0), ("b.csv", 2, 0, 1)]
